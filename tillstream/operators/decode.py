@@ -171,31 +171,49 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFr
     )
 
 
+def _select_where(classified: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+    """Rows meeting ``condition``, as zero or one generated row per message.
+
+    A plain ``where`` on the outcome would be pushed below the projection
+    that parses the message, and the parse would then run inside the filter
+    once per reference to it (and again in the projection).  A generator's
+    output cannot be filtered below the generator, so each message is parsed
+    exactly once, like the consumer's flatMap.
+    """
+    return classified.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
+def accepted_lines(classified: DataFrame) -> DataFrame:
+    """The accepted lines of classified messages."""
+    return _select_where(
+        classified,
+        F.col("outcome") == ACCEPTED,
+        [F.col(c) for c in (*LINE_COLUMNS, *POSITION_COLUMNS)],
+    )
+
+
+def rejected_messages(classified: DataFrame) -> DataFrame:
+    """The rejected messages of classified messages, with their reason."""
+    return _select_where(
+        classified,
+        F.col("outcome") != ACCEPTED,
+        [F.col("payload"), F.col("outcome").alias("reason"), *[F.col(c) for c in POSITION_COLUMNS]],
+    )
+
+
 def decode_invoices(messages: DataFrame, accept_branch: bool = True) -> DataFrame:
     """Accepted lines: one typed invoice line per decodable message, duplicates kept."""
-    classified = classify_messages(messages, accept_branch)
-    return classified.where(F.col("outcome") == ACCEPTED).select(
-        *LINE_COLUMNS, *POSITION_COLUMNS
-    )
+    return accepted_lines(classify_messages(messages, accept_branch))
 
 
 def rejected_invoices(messages: DataFrame, accept_branch: bool = True) -> DataFrame:
     """The quarantine: each message that fails to decode, with its payload and reason."""
-    classified = classify_messages(messages, accept_branch)
-    return classified.where(F.col("outcome") != ACCEPTED).select(
-        "payload", F.col("outcome").alias("reason"), *POSITION_COLUMNS
-    )
+    return rejected_messages(classify_messages(messages, accept_branch))
 
 
 def split_outcomes(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted lines and rejected messages from one classified DataFrame."""
-    accepted = classified.where(F.col("outcome") == ACCEPTED).select(
-        *LINE_COLUMNS, *POSITION_COLUMNS
-    )
-    rejected = classified.where(F.col("outcome") != ACCEPTED).select(
-        "payload", F.col("outcome").alias("reason"), *POSITION_COLUMNS
-    )
-    return accepted, rejected
+    return accepted_lines(classified), rejected_messages(classified)
 
 
 def rejection_summary(messages: DataFrame, accept_branch: bool = True) -> DataFrame:

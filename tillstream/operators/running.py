@@ -6,13 +6,16 @@ ROW``.  Partitioned only by its key, that window sends every line of a key
 cut into buckets (a monotone function of the ordering columns) and the prefix
 is computed in two passes:
 
-1. aggregate each ``(key, bucket)``: a small table, built with map-side
-   partial aggregation;
-2. a window over that small table gives each bucket the carry from all
-   earlier buckets of its key;
-3. join the carry back (equi-join on non-null key columns, which Spark can
-   broadcast when AQE sees it is small) and add a window partitioned by
-   ``(key, bucket)``, which reuses the join's hash partitioning.
+1. aggregate each ``(key, bucket)`` into a small table (map-side partial
+   aggregation), and take a window over it that gives each bucket the carry
+   from all earlier buckets of its key;
+2. join the carry back (equi-join on non-null key columns) and add a window
+   partitioned by ``(key, bucket)``, which reuses the join's hash
+   partitioning, so the rows are shuffled once.
+
+Both passes read the input.  When it is expensive (decoded messages), it is
+first written once as a Parquet table under the session's shared checkpoint
+folder; both passes then scan that table instead of decoding twice.
 
 The largest task then holds one bucket of one key instead of a whole key.
 The result equals the plain window exactly for sums, counts and maxima.
@@ -25,6 +28,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstream.session import scratch_dir
+
 
 @dataclass(frozen=True)
 class Prefix:
@@ -89,16 +94,24 @@ def prefix_aggregates(
     order: list[Column | str],
     bucket: Column,
     prefixes: list[Prefix],
+    materialize: bool = False,
 ) -> DataFrame:
     """Add one column per :class:`Prefix`, aggregated over earlier rows of the same key.
 
     ``order`` must be a total order within each key, and ``bucket`` must be
     monotone in it (rows of a lower bucket come first).  Null keys form one
-    group each.  Returns ``df``'s columns plus the prefix columns.
+    group each.  Returns ``df``'s columns plus the prefix columns.  With
+    ``materialize`` the input is written once to a Parquet table under the
+    shared checkpoint folder and read back, so an expensive ``df`` (say,
+    decoded messages) is computed once.
     """
     # Null order values sort first, so a null bucket goes before all others.
     base = df.withColumn("_bucket", F.coalesce(bucket.cast("bigint"), F.lit(-(2**63))))
     base, key_cols = _null_safe_keys(base, keys)
+    if materialize:
+        folder = scratch_dir(df.sparkSession, "prefix-input")
+        base.write.parquet(folder)
+        base = df.sparkSession.read.parquet(folder)
 
     per_bucket = base.groupBy(*key_cols, "_bucket").agg(*[_bucket_agg(p) for p in prefixes])
     earlier = (

@@ -20,8 +20,18 @@ ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 
+def arrival_bucket_width(records: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+    """Bucket width for running sums over ``records``' arrival times.
+
+    Pass the raw topic records: the statistics then read one column and
+    need no decoding (accepted lines are a subset, so buckets only get
+    smaller).
+    """
+    return plan_time_buckets(records.select("timestamp"), "timestamp", rows_per_bucket)
+
+
 def _arrival_bucket(lines: DataFrame, rows_per_bucket: int, width_micros: int | None):
-    width = width_micros or plan_time_buckets(lines.select("timestamp"), "timestamp", rows_per_bucket)
+    width = width_micros or arrival_bucket_width(lines, rows_per_bucket)
     return time_bucket(F.col("timestamp"), width)
 
 
@@ -29,6 +39,7 @@ def metric_history(
     lines: DataFrame,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     width_micros: int | None = None,
+    materialize: bool = True,
 ) -> DataFrame:
     """Every accepted line's four history rows: the running figures after it.
 
@@ -36,7 +47,9 @@ def metric_history(
     timestamp``.  ``seq`` is the line's 1-based position among the lines of
     its metric and key; ``value`` the exact running sum cast to DOUBLE.  All
     four metrics go through one bucketed prefix sum keyed by
-    ``(metric, key)``: one shuffle for the four histories.
+    ``(metric, key)``: one shuffle for the four histories.  ``materialize``
+    writes the stacked rows once (see :func:`prefix_aggregates`) so the lines
+    are decoded once.
     """
     rows = metric_rows(lines, *ARRIVAL_ORDER)
     bucket = _arrival_bucket(lines, rows_per_bucket, width_micros)
@@ -46,6 +59,7 @@ def metric_history(
         list(ARRIVAL_ORDER),
         bucket,
         [Prefix("_sum", "sum", "amount"), Prefix("seq", "count")],
+        materialize=materialize,
     )
     return summed.select(
         "metric",
@@ -66,7 +80,12 @@ def _running(
     rows = lines.select(*([key] if key else []), amount.alias("_amount"), *ARRIVAL_ORDER)
     bucket = _arrival_bucket(lines, rows_per_bucket, width_micros)
     return prefix_aggregates(
-        rows, [key] if key else [], list(ARRIVAL_ORDER), bucket, [Prefix("_run", "sum", "_amount")]
+        rows,
+        [key] if key else [],
+        list(ARRIVAL_ORDER),
+        bucket,
+        [Prefix("_run", "sum", "_amount")],
+        materialize=True,
     )
 
 

@@ -34,6 +34,13 @@ def accepted_lines(spark: SparkSession, root: str) -> DataFrame:
     return decode.decode_invoices(messages(spark, root))
 
 
+def arrival_width(spark: SparkSession, root: str) -> int:
+    """Bucket width for running sums, from the topic's record times alone."""
+    return consumer.arrival_bucket_width(
+        topic_records(spark, dump_path=table_path(root, "invoice_messages"))
+    )
+
+
 def transactions(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "store_transactions")
 
@@ -99,19 +106,19 @@ def metrics_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_total_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return consumer.running_total_revenue(accepted_lines(spark, root))
+    return consumer.running_total_revenue(accepted_lines(spark, root), width_micros=arrival_width(spark, root))
 
 
 def running_total_quantity(spark: SparkSession, root: str) -> DataFrame:
-    return consumer.running_total_quantity(accepted_lines(spark, root))
+    return consumer.running_total_quantity(accepted_lines(spark, root), width_micros=arrival_width(spark, root))
 
 
 def running_product_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return consumer.running_product_revenue(accepted_lines(spark, root))
+    return consumer.running_product_revenue(accepted_lines(spark, root), width_micros=arrival_width(spark, root))
 
 
 def running_store_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return consumer.running_store_revenue(accepted_lines(spark, root))
+    return consumer.running_store_revenue(accepted_lines(spark, root), width_micros=arrival_width(spark, root))
 
 
 def rebuild_metric_history(
@@ -124,14 +131,11 @@ def rebuild_metric_history(
     Tables under ``output`` are overwritten: rerunning replaces them.
     """
     classified = decode.classify_messages(messages(spark, root)).checkpoint(eager=True)
-    accepted = classified.where(F.col("outcome") == decode.ACCEPTED).select(
-        *decode.LINE_COLUMNS, *decode.POSITION_COLUMNS
-    )
-    rejected = classified.where(F.col("outcome") != decode.ACCEPTED).select(
-        "payload", F.col("outcome").alias("reason"), *decode.POSITION_COLUMNS
-    )
+    accepted, rejected = decode.split_outcomes(classified)
     write_quarantine(rejected, f"{output}/quarantine", mode="overwrite")
-    rows = consumer.metric_history(accepted).select("metric", "key", "seq", "value")
+    rows = consumer.metric_history(accepted, width_micros=arrival_width(spark, root)).select(
+        "metric", "key", "seq", "value"
+    )
     rows.write.mode("overwrite").parquet(f"{output}/_history_rows")
     stored = spark.read.parquet(f"{output}/_history_rows")
     for table in history_sink.HISTORY_TABLES.values():
@@ -163,9 +167,9 @@ def write_metric_history(spark: SparkSession, root: str) -> DataFrame:
     The rows are delivered as one batch (id 0) and the batch is written twice
     to show that a replay adds nothing; the tables are read back.
     """
-    rows = consumer.metric_history(accepted_lines(spark, root)).select(
-        "metric", "key", "seq", "value"
-    )
+    rows = consumer.metric_history(
+        accepted_lines(spark, root), width_micros=arrival_width(spark, root)
+    ).select("metric", "key", "seq", "value")
     output = session.scratch_dir(spark, "history")
     staged = f"{output}/_batch_rows"
     rows.write.parquet(staged)
@@ -177,9 +181,9 @@ def write_metric_history(spark: SparkSession, root: str) -> DataFrame:
 
 def write_metric_feed(spark: SparkSession, root: str) -> DataFrame:
     """Each history row rendered as a feed line and written to a text folder."""
-    rows = consumer.metric_history(accepted_lines(spark, root)).select(
-        "metric", "key", "seq", "value"
-    )
+    rows = consumer.metric_history(
+        accepted_lines(spark, root), width_micros=arrival_width(spark, root)
+    ).select("metric", "key", "seq", "value")
     message = metric_message(F.col("metric"), F.col("key"), F.col("value"))
     lines = rows.select(
         "metric", "key", "seq", message.alias("message")
