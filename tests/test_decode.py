@@ -9,7 +9,7 @@ from brute_force import decode, has_nested_duplicate_keys
 from tillstream.operators import decode as D
 from tillstream.sources.tables import read_table
 
-# Decode rules, one message per rule: payload -> outcome and (store, quantity, price, time).
+# Made-up messages, one per decode rule: payload -> outcome and (store, quantity, price, time).
 CASES = [
     ('{"Store":"HN","Quantity":2,"TotalPrice":1.5}', "accepted", ("HN", 2, "1.5", None)),
     ('{"Store":"HN","Quantity":-1,"TotalPrice":-10}', "accepted", ("HN", -1, "-10", None)),

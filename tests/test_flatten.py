@@ -35,7 +35,10 @@ def _example(spark):
     """The five-line example: two store files and a transaction without items (made up)."""
     hn = "landing/b0/transactions_data_HN.json"
     hcm = "landing/b0/transactions_data_HCM.json"
-    item = lambda p, q, price: (p, q, Decimal(price))
+
+    def item(product, quantity, price):
+        return (product, quantity, Decimal(price))
+
     rows = [
         (hn, "T1", "C1", "2025-05-01T09:00:00", [item("P1", 2, "10"), item("P2", 1, "5.5")]),
         (hn, "T2", "C2", "2025-05-01T09:05:00", [item("P1", 1, "10")]),

@@ -18,7 +18,7 @@ from tillstream.operators import decode, encode, flatten, history, metrics
 from tillstream.plans import consumer
 from tillstream.sinks import history as history_sink
 from tillstream.sinks import topic as topic_sink
-from tillstream.sinks.quarantine import write_quarantine
+from tillstream.sinks.quarantine import write_quarantine, write_quarantine_batch
 from tillstream.sources.spread import spread_narrow_scan
 from tillstream.sources.tables import read_table, table_path
 from tillstream.sources.topic import INVOICE_TOPIC, invoice_topic_text, topic_records
@@ -126,34 +126,25 @@ def rebuild_metric_history(
 ) -> DataFrame:
     """Decode the whole topic, quarantine rejects, rebuild the four history tables.
 
-    The classified messages are checkpointed once (to the shared checkpoint
-    folder), so parsing happens once for the quarantine and the histories.
-    Tables under ``output`` are overwritten: rerunning replaces them.
+    Messages are classified once; the accepted lines' history rows are staged
+    in a fresh folder and written to the four tables under ``output``, each
+    partitioned by ``batch_id``.  Rerunning with the same batch id replaces
+    that batch's rows instead of appending to them.
     """
-    classified = decode.classify_messages(messages(spark, root)).checkpoint(eager=True)
-    accepted, rejected = decode.split_outcomes(classified)
-    write_quarantine(rejected, f"{output}/quarantine", mode="overwrite")
-    rows = consumer.metric_history(accepted, width_micros=arrival_width(spark, root)).select(
-        "metric", "key", "seq", "value"
-    )
-    rows.write.mode("overwrite").parquet(f"{output}/_history_rows")
-    stored = spark.read.parquet(f"{output}/_history_rows")
-    for table in history_sink.HISTORY_TABLES.values():
-        # Replace whole tables, not only this batch's partition.
-        (
-            history_sink.table_rows(stored, _metric_of(table[0]), batch_id, F.current_timestamp())
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy("batch_id")
-            .parquet(f"{output}/{table[0]}")
-        )
+    classified = decode.classify_messages(messages(spark, root))
+    staged = session.scratch_dir(spark, "backfill-staging")
+    classified.write.parquet(staged)
+    accepted, rejected = decode.split_outcomes(spark.read.parquet(staged))
+    write_quarantine_batch(rejected, f"{output}/quarantine", batch_id)
+    rows = consumer.metric_history(
+        accepted, width_micros=arrival_width(spark, root), materialize=False
+    ).select("metric", "key", "seq", "value")
+    rows.write.parquet(f"{staged}-history")
+    stored = spark.read.parquet(f"{staged}-history")
+    history_sink.write_parquet_history(stored, output, batch_id, F.current_timestamp())
     return stored
 
 
-def _metric_of(table: str) -> str:
-    return next(m for m, spec in history_sink.HISTORY_TABLES.items() if spec[0] == table)
-
-
 def metric_history_backfill(spark: SparkSession, root: str) -> DataFrame:
     """The four metric histories rebuilt in batch: ``metric, key, seq, value``."""
     output = session.scratch_dir(spark, "history-backfill")
