@@ -76,3 +76,14 @@ def test_figures_match_single_metrics(lines_and_truth):
     figures = {(r.metric, r.key): r.value for r in M.current_figures(lines).collect()}
     assert figures[("total_revenue", None)] == float(sum(t["total_price"] for t in truth))
     assert figures[("total_quantity", None)] == float(sum(t["quantity"] for t in truth))
+
+
+def test_store_share_is_ratio_of_exact_sums(lines_and_truth):
+    lines, truth, _ = lines_and_truth
+    per_store = defaultdict(Decimal)
+    for t in truth:
+        per_store[t["store"]] += t["total_price"]
+    chain = sum(per_store.values())
+    got = {r.store_name: r.share for r in M.store_revenue_share(lines).collect()}
+    for store, rev in per_store.items():
+        assert abs(got[store] - float(rev / chain)) <= 1e-15 * max(1.0, abs(float(rev / chain)))

@@ -67,7 +67,8 @@ def store_revenue_share(lines: DataFrame) -> DataFrame:
     return per_store.select(
         "store_name",
         F.col("_rev").cast("double").alias("total_revenue"),
-        F.when(chain != 0, F.try_divide(F.col("_rev"), chain).cast("double")).alias("share"),
+        # Decimal division would keep only six decimals; divide the exact sums as doubles.
+        F.when(chain != 0, F.col("_rev").cast("double") / chain.cast("double")).alias("share"),
     )
 
 

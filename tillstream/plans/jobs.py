@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import session
-from tillstream.functions.feed import feed_line, metric_message
-from tillstream.operators import decode, encode, flatten, history, metrics
+from tillstream.operators import decode, derive, encode, flatten, history, metrics
 from tillstream.plans import consumer
 from tillstream.sinks import history as history_sink
 from tillstream.sinks import topic as topic_sink
@@ -170,15 +169,28 @@ def write_metric_history(spark: SparkSession, root: str) -> DataFrame:
     return history_sink.read_parquet_history(spark, output)
 
 
-def write_metric_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Each history row rendered as a feed line and written to a text folder."""
-    rows = consumer.metric_history(
+def metric_updates(spark: SparkSession, root: str) -> DataFrame:
+    """History rows ``metric, key, seq, value`` of the whole topic."""
+    return consumer.metric_history(
         accepted_lines(spark, root), width_micros=arrival_width(spark, root)
     ).select("metric", "key", "seq", "value")
-    message = metric_message(F.col("metric"), F.col("key"), F.col("value"))
-    lines = rows.select(
-        "metric", "key", "seq", message.alias("message")
-    ).withColumn("line", feed_line(F.col("message"), F.current_timestamp()))
+
+
+def format_metric_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Each history row with its feed message and timestamped line."""
+    return derive.format_metric_updates(metric_updates(spark, root))
+
+
+def with_write_time(spark: SparkSession, root: str) -> DataFrame:
+    """Each history row stamped with the time it is stored."""
+    return derive.with_write_time(metric_updates(spark, root))
+
+
+def write_metric_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Each history row rendered as a feed line and written to a text folder."""
+    lines = derive.format_metric_updates(metric_updates(spark, root)).select(
+        "metric", "key", "seq", "message", "line"
+    )
     output = session.scratch_dir(spark, "feed")
     lines.write.parquet(f"{output}/rows")
     stored = spark.read.parquet(f"{output}/rows")
@@ -223,6 +235,16 @@ def publish_invoices(spark: SparkSession, root: str, topic: str = INVOICE_TOPIC)
     )
 
 
+def with_line_total(spark: SparkSession, root: str) -> DataFrame:
+    """Every item of the stores' files with its line total."""
+    return derive.with_line_total(flatten.explode_items(transactions(spark, root)))
+
+
+def with_branch_id(spark: SparkSession, root: str) -> DataFrame:
+    """Every transaction tagged with the source id of its file."""
+    return derive.with_branch_id(transactions(spark, root))
+
+
 def file_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
     return flatten.file_invoice_lines(transactions(spark, root))
 
