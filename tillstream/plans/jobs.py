@@ -132,7 +132,10 @@ def rebuild_metric_history(
     """
     classified = decode.classify_messages(messages(spark, root))
     staged = session.scratch_dir(spark, "backfill-staging")
-    classified.write.parquet(staged)
+    # Accepted messages are kept as typed lines; only rejects keep their text.
+    classified.withColumn(
+        "payload", F.when(F.col("outcome") != decode.ACCEPTED, F.col("payload"))
+    ).write.parquet(staged)
     accepted, rejected = decode.split_outcomes(spark.read.parquet(staged))
     write_quarantine_batch(rejected, f"{output}/quarantine", batch_id)
     rows = consumer.metric_history(
