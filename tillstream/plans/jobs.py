@@ -294,28 +294,28 @@ def chain_totals_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_replay_cleanup(spark: SparkSession, root: str) -> DataFrame:
-    """The four histories without replayed rows: ``metric, key, seq, value, timestamp``."""
+    """The four histories without replayed rows: ``metric, key, seq, value, timestamp``.
+
+    The tables are stacked into one (metric, key) keyed history, so one
+    cleanup pass serves all four.
+    """
     specs = [
         ("total_revenue", "revenue_history", None, "total_revenue"),
         ("total_quantity", "quantity_history", None, "total_quantity"),
         ("product_revenue", "product_revenue_history", "product_id", "total_revenue"),
         ("store_revenue", "store_revenue_history", "store_name", "total_revenue"),
     ]
-    parts = []
-    for metric, table, key, value in specs:
-        cleaned = history.drop_replayed_rows(
-            read_table(spark, root, table), [key] if key else [], value
+    parts = [
+        read_table(spark, root, table).select(
+            F.lit(metric).alias("metric"),
+            (F.col(key) if key else F.lit(None).cast("string")).alias("key"),
+            F.col(value).cast("double").alias("value"),
+            "timestamp",
         )
-        parts.append(
-            cleaned.select(
-                F.lit(metric).alias("metric"),
-                (F.col(key) if key else F.lit(None).cast("string")).alias("key"),
-                "seq",
-                F.col(value).cast("double").alias("value"),
-                "timestamp",
-            )
-        )
-    out = parts[0]
+        for metric, table, key, value in specs
+    ]
+    stacked = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        stacked = stacked.unionByName(part)
+    cleaned = history.drop_replayed_rows(stacked, ["metric", "key"], "value")
+    return cleaned.select("metric", "key", "seq", "value", "timestamp")
