@@ -138,12 +138,18 @@ def time_bucket(ts: Column, width_micros: int) -> Column:
 
 
 def plan_time_buckets(
-    timestamps: DataFrame, ts_column: str, rows_per_bucket: int = 1_000_000
+    timestamps: DataFrame,
+    ts_column: str,
+    rows_per_bucket: int = 1_000_000,
+    min_buckets: int | None = None,
 ) -> int:
     """Choose a bucket width so that buckets average ``rows_per_bucket`` rows.
 
-    Runs one small aggregate (count, min, max) over a single column of the
-    input, which Parquet answers from a pruned scan.
+    There are at least ``min_buckets`` buckets (default: the cluster's
+    parallelism), so a small input still spreads a chain-wide key over every
+    core, while a large one keeps buckets big enough that the per-bucket
+    carry tables stay small.  Runs one small aggregate (count, min, max) over
+    a single column of the input, which Parquet answers from a pruned scan.
     """
     stats = timestamps.agg(
         F.count(F.lit(1)).alias("n"),
@@ -153,5 +159,6 @@ def plan_time_buckets(
     n, lo, hi = stats["n"], stats["lo"], stats["hi"]
     if not n or lo is None or hi is None:
         return 86_400_000_000
-    buckets = max(1, -(-n // rows_per_bucket))
+    floor = min_buckets or timestamps.sparkSession.sparkContext.defaultParallelism
+    buckets = max(1, floor, -(-n // rows_per_bucket))
     return max(1_000_000, -(-(hi - lo + 1) // buckets))

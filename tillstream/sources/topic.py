@@ -16,15 +16,27 @@ from tillstream.schemas import TOPIC_RECORD
 INVOICE_TOPIC = "InvoiceTopic"
 
 
-def kafka_options(bootstrap_servers: str, topic: str = INVOICE_TOPIC, **extra: str) -> dict:
-    """Source options: subscribe to ``topic`` from the earliest offset."""
-    return {
+def kafka_options(
+    bootstrap_servers: str,
+    topic: str = INVOICE_TOPIC,
+    min_partitions: int | None = None,
+    **extra: str,
+) -> dict:
+    """Source options: subscribe to ``topic`` from the earliest offset.
+
+    ``min_partitions`` splits topic partitions into at least that many Spark
+    tasks, so a topic with few partitions still decodes on every core.
+    """
+    options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "failOnDataLoss": "true",
         **extra,
     }
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    return options
 
 
 def topic_records(
