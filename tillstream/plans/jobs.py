@@ -25,7 +25,10 @@ from tillstream.sources.topic import INVOICE_TOPIC, invoice_topic_text, topic_re
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
     """Every record of the invoice topic dump, spread for parsing when narrow."""
-    return spread_narrow_scan(topic_records(spark, dump_path=table_path(root, "invoice_messages")))
+    return spread_narrow_scan(
+        topic_records(spark, dump_path=table_path(root, "invoice_messages")),
+        keys=("partition", "offset"),
+    )
 
 
 def accepted_lines(spark: SparkSession, root: str) -> DataFrame:

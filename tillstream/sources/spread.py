@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread_narrow_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` only when its scan has fewer splits than the cluster has cores.
+def spread_narrow_scan(
+    df: DataFrame, min_partitions: int | None = None, keys: tuple[str, ...] = ()
+) -> DataFrame:
+    """Spread ``df`` only when its scan has fewer splits than the cluster has cores.
 
     A large table arrives in thousands of splits and is returned unchanged (no
     shuffle); a single unsplittable file would otherwise leave one task to
-    parse every message.
+    parse every message.  With ``keys`` (columns that vary from row to row,
+    such as a record's partition and offset) rows are hash-partitioned on
+    them, which is deterministic without the local sort a round-robin
+    repartition needs for the same guarantee.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)
