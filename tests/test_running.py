@@ -12,7 +12,7 @@ from tillstream.operators.running import Prefix, prefix_aggregates
 from tillstream.plans import consumer
 from tillstream.sources.tables import read_table
 
-DAY = 86_400_000_000
+BUCKETS = 37
 
 
 def test_prefix_equals_plain_window(spark):
@@ -61,20 +61,20 @@ def test_running_totals_match_arrival_order(spark, sf01):
         want_qty[pos + (units,)] += 1
         want_prod[(r.product_id,) + pos + (float(by_product[r.product_id]),)] += 1
         want_store[(r.store,) + pos + (float(by_store[r.store]),)] += 1
-    # Small buckets (one day) so that every prefix crosses many buckets.
+    # Many small buckets, so that every prefix crosses bucket boundaries.
     for func, want in [
         (consumer.running_total_revenue, want_rev),
         (consumer.running_total_quantity, want_qty),
         (consumer.running_product_revenue, want_prod),
         (consumer.running_store_revenue, want_store),
     ]:
-        got = Counter(tuple(r) for r in func(lines, width_micros=DAY).collect())
+        got = Counter(tuple(r) for r in func(lines, buckets=BUCKETS).collect())
         assert got == want, func.__name__
 
 
 def test_history_rows_four_per_line_and_last_equals_total(spark, sf01):
     lines = D.decode_invoices(read_table(spark, sf01, "invoice_messages"))
-    hist = consumer.metric_history(lines, width_micros=DAY)
+    hist = consumer.metric_history(lines, buckets=BUCKETS)
     assert hist.count() == 4 * lines.count()
     last = (
         hist.groupBy("metric", "key")
@@ -85,3 +85,22 @@ def test_history_rows_four_per_line_and_last_equals_total(spark, sf01):
     chain = {r.metric: r.v for r in last if r.key is None and r.metric.startswith("total")}
     assert chain["total_revenue"] == lines.agg(F.sum("total_price")).first()[0].__float__()
     assert chain["total_quantity"] == float(lines.agg(F.sum("quantity")).first()[0])
+
+
+def test_range_buckets_split_copies_and_bursts(spark):
+    from tillstream.operators.running import BUCKET, bucketed_prefix_aggregates, range_buckets
+
+    # Made-up rows: a third are copies of one record, a third share one instant.
+    rows = [(0, 0, 5) for _ in range(3000)] + [(1, i, 1) for i in range(3000)] + [
+        (2 + i, i, i % 7) for i in range(3000)
+    ]
+    df = spark.createDataFrame(rows, "t long, o long, v long")
+    ranged = range_buckets(df, ["t", "o"], 9)
+    sizes = [r["count"] for r in ranged.groupBy(BUCKET).count().collect()]
+    assert len(sizes) == 9 and max(sizes) <= 2 * (len(rows) / 9)
+    got = bucketed_prefix_aggregates(df, [], ["t", "o"], [Prefix("s", "sum", "v")], 9)
+    want = df.select("t", "o", F.sum("v").over(
+        Window.orderBy("t", "o").rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("s"))
+    assert Counter(tuple(r) for r in got.select("t", "o", "s").collect()) == Counter(
+        tuple(r) for r in want.collect()
+    )

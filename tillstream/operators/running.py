@@ -3,7 +3,9 @@
 A running total is a window ``ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT
 ROW``.  Partitioned only by its key, that window sends every line of a key
 -- for a chain-wide total, every line -- to one task.  Instead the order is
-cut into buckets (a monotone function of the ordering columns) and the prefix
+cut into buckets of nearly equal row counts (:func:`range_buckets`: a range
+repartition on the full order plus a unique tie-breaker, so neither a burst
+of traffic nor many copies of one record can fill a bucket) and the prefix
 is computed in two passes:
 
 1. aggregate each ``(key, bucket)`` into a small table (map-side partial
@@ -13,9 +15,10 @@ is computed in two passes:
    partitioned by ``(key, bucket)``, which reuses the join's hash
    partitioning, so the rows are shuffled once.
 
-Both passes read the input.  When it is expensive (decoded messages), it is
-first written once as a Parquet table under the session's shared checkpoint
-folder; both passes then scan that table instead of decoding twice.
+Both passes read the input.  The bucketed rows are written once as a
+Parquet table under the session's shared checkpoint folder (or cached for
+the length of a micro-batch), so the bucket of a row never changes between
+the two reads and an expensive input (decoded messages) is computed once.
 
 The largest task then holds one bucket of one key instead of a whole key.
 The result equals the plain window exactly for sums, counts and maxima.
@@ -94,24 +97,18 @@ def prefix_aggregates(
     order: list[Column | str],
     bucket: Column,
     prefixes: list[Prefix],
-    materialize: bool = False,
 ) -> DataFrame:
     """Add one column per :class:`Prefix`, aggregated over earlier rows of the same key.
 
     ``order`` must be a total order within each key, and ``bucket`` must be
-    monotone in it (rows of a lower bucket come first).  Null keys form one
-    group each.  Returns ``df``'s columns plus the prefix columns.  With
-    ``materialize`` the input is written once to a Parquet table under the
-    shared checkpoint folder and read back, so an expensive ``df`` (say,
-    decoded messages) is computed once.
+    monotone in it (rows of a lower bucket come first) and fixed: ``df`` is
+    read twice, so it should be materialized (see :func:`range_buckets`).
+    Null keys form one group each.  Returns ``df``'s columns plus the prefix
+    columns.
     """
     # Null order values sort first, so a null bucket goes before all others.
     base = df.withColumn("_bucket", F.coalesce(bucket.cast("bigint"), F.lit(-(2**63))))
     base, key_cols = _null_safe_keys(base, keys)
-    if materialize:
-        folder = scratch_dir(df.sparkSession, "prefix-input")
-        base.write.parquet(folder)
-        base = df.sparkSession.read.parquet(folder)
 
     per_bucket = base.groupBy(*key_cols, "_bucket").agg(*[_bucket_agg(p) for p in prefixes])
     earlier = (
@@ -132,33 +129,63 @@ def prefix_aggregates(
     return joined.select(*df.columns, *outputs)
 
 
-def time_bucket(ts: Column, width_micros: int) -> Column:
-    """Bucket a timestamp into slices of ``width_micros`` (monotone in time)."""
-    return F.floor(F.unix_micros(ts) / F.lit(width_micros)).cast("bigint")
+TIE = "_tie"
+BUCKET = "_bucket"
 
 
-def plan_time_buckets(
-    timestamps: DataFrame,
-    ts_column: str,
-    rows_per_bucket: int = 1_000_000,
-    min_buckets: int | None = None,
+def bucket_count(
+    rows: int, spark, rows_per_bucket: int = 1_000_000, min_buckets: int | None = None
 ) -> int:
-    """Choose a bucket width so that buckets average ``rows_per_bucket`` rows.
+    """How many buckets for ``rows`` rows: about ``rows_per_bucket`` each.
 
-    There are at least ``min_buckets`` buckets (default: the cluster's
-    parallelism), so a small input still spreads a chain-wide key over every
-    core, while a large one keeps buckets big enough that the per-bucket
-    carry tables stay small.  Runs one small aggregate (count, min, max) over
-    a single column of the input, which Parquet answers from a pruned scan.
+    At least ``min_buckets`` (default: the cluster's parallelism), so a small
+    input still spreads a chain-wide key over every core, while a large one
+    keeps buckets big enough that the per-bucket carry tables stay small.
     """
-    stats = timestamps.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min(F.unix_micros(F.col(ts_column))).alias("lo"),
-        F.max(F.unix_micros(F.col(ts_column))).alias("hi"),
-    ).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not n or lo is None or hi is None:
-        return 86_400_000_000
-    floor = min_buckets or timestamps.sparkSession.sparkContext.defaultParallelism
-    buckets = max(1, floor, -(-n // rows_per_bucket))
-    return max(1_000_000, -(-(hi - lo + 1) // buckets))
+    floor = min_buckets or spark.sparkContext.defaultParallelism
+    return max(1, floor, -(-rows // rows_per_bucket))
+
+
+def range_buckets(
+    df: DataFrame, order: list[str], buckets: int, cache: bool = False
+) -> DataFrame:
+    """``df`` with a unique tie-breaker ``_tie`` and its bucket ``_bucket``.
+
+    Buckets are the ranges of a range repartition on ``order`` plus the
+    tie-breaker, so they follow the order and hold nearly equal numbers of
+    rows whatever the skew of the data: rows equal in ``order`` (copies of
+    one record, which are interchangeable) may fall in different buckets.
+    The result is written to the shared checkpoint folder and read back, or
+    with ``cache`` persisted and counted (the caller unpersists it), so the
+    buckets are fixed before anything reads them twice.
+    """
+    ranged = (
+        df.withColumn(TIE, F.monotonically_increasing_id())
+        .repartitionByRange(buckets, *[F.col(c) for c in order], F.col(TIE))
+        .withColumn(BUCKET, F.spark_partition_id().cast("bigint"))
+    )
+    if cache:
+        ranged = ranged.persist()
+        ranged.count()
+        return ranged
+    folder = scratch_dir(df.sparkSession, "range-buckets")
+    ranged.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def bucketed_prefix_aggregates(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    prefixes: list[Prefix],
+    buckets: int,
+    cache: bool = False,
+) -> DataFrame:
+    """:func:`prefix_aggregates` over equal-count range buckets of ``order``.
+
+    Returns ``df``'s columns, the prefix columns and ``_tie``.  With
+    ``cache`` the bucketed rows stay persisted; see :func:`range_buckets`.
+    """
+    ranged = range_buckets(df, order, buckets, cache)
+    out = prefix_aggregates(ranged, keys, [*order, TIE], F.col(BUCKET), prefixes)
+    return out.drop(BUCKET)

@@ -2,7 +2,8 @@
 
 Arrival order is record time, then partition, then offset.  Identical
 repeated records (same partition and offset) are interchangeable, so ties
-among them may be broken either way without changing any output row.
+among them are broken by a unique tie-breaker without changing any output
+row.
 """
 
 from __future__ import annotations
@@ -13,53 +14,44 @@ from pyspark.sql import functions as F
 from tillstream.functions.columns import source_id
 from tillstream.operators.decode import classify_messages, decode_invoices
 from tillstream.operators.metrics import figure_value, metric_rows
-from tillstream.operators.running import Prefix, plan_time_buckets, prefix_aggregates, time_bucket
+from tillstream.operators.running import Prefix, bucket_count, bucketed_prefix_aggregates
 from tillstream.schemas import PRODUCT_REVENUE, STORE_REVENUE, TOTAL_QUANTITY, TOTAL_REVENUE
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
 
 
-def arrival_bucket_width(records: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
-    """Bucket width for running sums over ``records``' arrival times.
+def arrival_buckets(records: DataFrame, rows_per_record: int = 1, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> int:
+    """Bucket count for running sums over the lines of ``records``.
 
-    Pass the raw topic records: the statistics then read one column and
-    need no decoding (accepted lines are a subset, so buckets only get
-    smaller).
+    Pass the raw topic records: counting them needs no decoding (Parquet
+    answers from its metadata), and accepted lines are a subset, so buckets
+    only get smaller.  ``rows_per_record`` is 4 for the stacked histories.
     """
-    return plan_time_buckets(records.select("timestamp"), "timestamp", rows_per_bucket)
+    return bucket_count(records.count() * rows_per_record, records.sparkSession, rows_per_bucket)
 
 
-def _arrival_bucket(lines: DataFrame, rows_per_bucket: int, width_micros: int | None):
-    width = width_micros or arrival_bucket_width(lines, rows_per_bucket)
-    return time_bucket(F.col("timestamp"), width)
+def _buckets(lines: DataFrame, buckets: int | None, rows_per_record: int) -> int:
+    return buckets or arrival_buckets(lines, rows_per_record)
 
 
-def metric_history(
-    lines: DataFrame,
-    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-    width_micros: int | None = None,
-    materialize: bool = True,
-) -> DataFrame:
+def metric_history(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     """Every accepted line's four history rows: the running figures after it.
 
     ``metric, key, seq, value`` plus the line's ``partition, offset,
     timestamp``.  ``seq`` is the line's 1-based position among the lines of
     its metric and key; ``value`` the exact running sum cast to DOUBLE.  All
     four metrics go through one bucketed prefix sum keyed by
-    ``(metric, key)``: one shuffle for the four histories.  ``materialize``
-    writes the stacked rows once (see :func:`prefix_aggregates`) so the lines
-    are decoded once.
+    ``(metric, key)`` over equal-count buckets of the arrival order
+    (``buckets`` of them; by default counted from ``lines``).
     """
     rows = metric_rows(lines, *ARRIVAL_ORDER)
-    bucket = _arrival_bucket(lines, rows_per_bucket, width_micros)
-    summed = prefix_aggregates(
+    summed = bucketed_prefix_aggregates(
         rows,
         ["metric", "key"],
         list(ARRIVAL_ORDER),
-        bucket,
         [Prefix("_sum", "sum", "amount"), Prefix("seq", "count")],
-        materialize=materialize,
+        _buckets(lines, buckets, 4),
     )
     return summed.select(
         "metric",
@@ -70,46 +62,38 @@ def metric_history(
     )
 
 
-def _running(
-    lines: DataFrame,
-    key: str | None,
-    amount,
-    rows_per_bucket: int,
-    width_micros: int | None,
-) -> DataFrame:
+def _running(lines: DataFrame, key: str | None, amount, buckets: int | None) -> DataFrame:
     rows = lines.select(*([key] if key else []), amount.alias("_amount"), *ARRIVAL_ORDER)
-    bucket = _arrival_bucket(lines, rows_per_bucket, width_micros)
-    return prefix_aggregates(
+    return bucketed_prefix_aggregates(
         rows,
         [key] if key else [],
         list(ARRIVAL_ORDER),
-        bucket,
         [Prefix("_run", "sum", "_amount")],
-        materialize=True,
+        _buckets(lines, buckets, 1),
     )
 
 
-def running_total_revenue(lines: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, width_micros=None) -> DataFrame:
+def running_total_revenue(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     """Chain revenue after each accepted line, in arrival order."""
-    out = _running(lines, None, F.col("total_price"), rows_per_bucket, width_micros)
+    out = _running(lines, None, F.col("total_price"), buckets)
     return out.select(*_position(), F.col("_run").cast("double").alias("total_revenue"))
 
 
-def running_total_quantity(lines: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, width_micros=None) -> DataFrame:
+def running_total_quantity(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     """Chain units after each accepted line, in arrival order (64-bit)."""
-    out = _running(lines, None, F.col("quantity").cast("bigint"), rows_per_bucket, width_micros)
+    out = _running(lines, None, F.col("quantity").cast("bigint"), buckets)
     return out.select(*_position(), F.col("_run").cast("bigint").alias("total_quantity"))
 
 
-def running_product_revenue(lines: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, width_micros=None) -> DataFrame:
+def running_product_revenue(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     """Each product's revenue after each of its accepted lines."""
-    out = _running(lines, "product_id", F.col("total_price"), rows_per_bucket, width_micros)
+    out = _running(lines, "product_id", F.col("total_price"), buckets)
     return out.select("product_id", *_position(), F.col("_run").cast("double").alias("total_revenue"))
 
 
-def running_store_revenue(lines: DataFrame, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET, width_micros=None) -> DataFrame:
+def running_store_revenue(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     """Each store's revenue after each of its accepted lines."""
-    out = _running(lines, "store", F.col("total_price"), rows_per_bucket, width_micros)
+    out = _running(lines, "store", F.col("total_price"), buckets)
     return out.select(
         F.col("store").alias("store_name"), *_position(), F.col("_run").cast("double").alias("total_revenue")
     )

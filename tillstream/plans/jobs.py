@@ -36,10 +36,10 @@ def accepted_lines(spark: SparkSession, root: str) -> DataFrame:
     return decode.decode_invoices(messages(spark, root))
 
 
-def arrival_width(spark: SparkSession, root: str) -> int:
-    """Bucket width for running sums, from the topic's record times alone."""
-    return consumer.arrival_bucket_width(
-        topic_records(spark, dump_path=table_path(root, "invoice_messages"))
+def arrival_buckets(spark: SparkSession, root: str, rows_per_record: int = 1) -> int:
+    """Bucket count for running sums, from the topic's record count alone."""
+    return consumer.arrival_buckets(
+        topic_records(spark, dump_path=table_path(root, "invoice_messages")), rows_per_record
     )
 
 
@@ -108,19 +108,19 @@ def metrics_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_total_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return consumer.running_total_revenue(accepted_lines(spark, root), width_micros=arrival_width(spark, root))
+    return consumer.running_total_revenue(accepted_lines(spark, root), buckets=arrival_buckets(spark, root))
 
 
 def running_total_quantity(spark: SparkSession, root: str) -> DataFrame:
-    return consumer.running_total_quantity(accepted_lines(spark, root), width_micros=arrival_width(spark, root))
+    return consumer.running_total_quantity(accepted_lines(spark, root), buckets=arrival_buckets(spark, root))
 
 
 def running_product_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return consumer.running_product_revenue(accepted_lines(spark, root), width_micros=arrival_width(spark, root))
+    return consumer.running_product_revenue(accepted_lines(spark, root), buckets=arrival_buckets(spark, root))
 
 
 def running_store_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return consumer.running_store_revenue(accepted_lines(spark, root), width_micros=arrival_width(spark, root))
+    return consumer.running_store_revenue(accepted_lines(spark, root), buckets=arrival_buckets(spark, root))
 
 
 def rebuild_metric_history(
@@ -142,7 +142,7 @@ def rebuild_metric_history(
     accepted, rejected = decode.split_outcomes(spark.read.parquet(staged))
     write_quarantine_batch(rejected, f"{output}/quarantine", batch_id)
     rows = consumer.metric_history(
-        accepted, width_micros=arrival_width(spark, root), materialize=False
+        accepted, buckets=arrival_buckets(spark, root, rows_per_record=4)
     ).select("metric", "key", "seq", "value")
     rows.write.parquet(f"{staged}-history")
     stored = spark.read.parquet(f"{staged}-history")
@@ -164,7 +164,7 @@ def write_metric_history(spark: SparkSession, root: str) -> DataFrame:
     to show that a replay adds nothing; the tables are read back.
     """
     rows = consumer.metric_history(
-        accepted_lines(spark, root), width_micros=arrival_width(spark, root)
+        accepted_lines(spark, root), buckets=arrival_buckets(spark, root, rows_per_record=4)
     ).select("metric", "key", "seq", "value")
     output = session.scratch_dir(spark, "history")
     staged = f"{output}/_batch_rows"
@@ -178,7 +178,7 @@ def write_metric_history(spark: SparkSession, root: str) -> DataFrame:
 def metric_updates(spark: SparkSession, root: str) -> DataFrame:
     """History rows ``metric, key, seq, value`` of the whole topic."""
     return consumer.metric_history(
-        accepted_lines(spark, root), width_micros=arrival_width(spark, root)
+        accepted_lines(spark, root), buckets=arrival_buckets(spark, root, rows_per_record=4)
     ).select("metric", "key", "seq", "value")
 
 
