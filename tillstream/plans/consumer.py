@@ -11,11 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.columns import source_id
 from tillstream.operators.decode import classify_messages, decode_invoices
 from tillstream.operators.metrics import figure_value, metric_rows
 from tillstream.operators.running import Prefix, bucket_count, bucketed_prefix_aggregates
-from tillstream.schemas import PRODUCT_REVENUE, STORE_REVENUE, TOTAL_QUANTITY, TOTAL_REVENUE
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
@@ -197,17 +195,3 @@ def load_reconciliation(
         lines_accepted.alias("lines_accepted"),
         (lines_accepted - lines_sent).alias("difference"),
     )
-
-
-METRIC_TABLES = {
-    TOTAL_REVENUE: ("total_revenue", None, "total_revenue"),
-    TOTAL_QUANTITY: ("total_quantity", None, "total_quantity"),
-    PRODUCT_REVENUE: ("product_revenue", "product_id", "total_revenue"),
-    STORE_REVENUE: ("store_revenue", "store_name", "total_revenue"),
-}
-"""Metric -> (history table, key column, value column)."""
-
-
-def source_of_file(path_col: str = "source_file"):
-    """The source id (HN, HCM or a branch id) of a file path column."""
-    return source_id(F.col(path_col))
