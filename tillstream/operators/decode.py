@@ -157,7 +157,7 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFr
         .when(bad_value, F.lit(BAD_VALUE))
         .otherwise(F.lit(ACCEPTED))
     )
-    return parsed.select(
+    decoded = parsed.select(
         "payload",
         _as_text(p["TransactionID"]).alias("transaction_id"),
         _as_text(p["CustomerID"]).alias("customer_id"),
@@ -169,6 +169,10 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFr
         *POSITION_COLUMNS,
         outcome.alias("outcome"),
     )
+    # Pass every row through a one-row generator: later filters and
+    # aggregations then read the decoded columns instead of having the parse
+    # inlined into each of their expressions.
+    return _select_where(decoded, F.lit(True), [F.col(c) for c in decoded.columns])
 
 
 def _select_where(classified: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
