@@ -27,7 +27,11 @@ def _no_constants(name):
     raise ValueError(f"non-numeric number {name}")
 
 
-_DECODER = json.JSONDecoder(parse_float=Decimal, parse_constant=_no_constants, object_pairs_hook=list)
+class WrittenNumber(str):
+    """A fractional or exponent JSON number, kept as written."""
+
+
+_DECODER = json.JSONDecoder(parse_float=WrittenNumber, parse_constant=_no_constants, object_pairs_hook=list)
 
 
 def _parse(text):
@@ -74,7 +78,10 @@ def _quantity(value) -> int:
 def _price(value) -> Decimal:
     if value is None:
         return Decimal("0.0000")
-    rounded = _number(value).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+    number = _number(value)
+    if abs(number) >= MONEY_LIMIT:
+        raise Bad()
+    rounded = number.quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
     if abs(rounded) >= MONEY_LIMIT:
         raise Bad()
     return rounded
@@ -83,6 +90,8 @@ def _price(value) -> Decimal:
 def _time(value):
     if value is None:
         return None
+    if isinstance(value, WrittenNumber):
+        raise Bad()
     if isinstance(value, str):
         if not WALL.match(value):
             raise Bad()

@@ -23,6 +23,8 @@ CASES = [
     ('{"TotalPrice":0.30000000000000004}', "accepted", (None, 0, "0.3", None)),
     ('{"TotalPrice":25000000.0}', "accepted", (None, 0, "25000000", None)),
     ('{"Store":7}', "accepted", ("7", 0, "0", None)),
+    ('{"Store":1.50}', "accepted", ("1.50", 0, "0", None)),
+    ('{"Branch":1e5,"Branch":2.0}', "accepted", ("2.0", 0, "0", None)),
     ('{"Store":"a","Store":"b"}', "accepted", ("b", 0, "0", None)),
     ('{"Store":"a"} x', "accepted", ("a", 0, "0", None)),
     ('{"Store":"{\\"a\\":1}"}', "accepted", ('{"a":1}', 0, "0", None)),

@@ -92,6 +92,23 @@ def _as_text(field: Column) -> Column:
     return F.variant_get(field, "$", "string")
 
 
+def _text_field(field: Column, name: str) -> Column:
+    """A text field's value; a number keeps its JSON text.
+
+    Integers print as written already; a fractional or exponent number is
+    normalised by the variant (``1.50`` -> ``1.5``), so for those rare values
+    the text is taken from the payload, at the field's last occurrence (a
+    repeated field takes its last value).
+    """
+    kind = _json_type(field)
+    written = F.regexp_extract(
+        F.col("payload"), r'(?s).*"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1
+    )
+    return F.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), written).otherwise(
+        _as_text(field)
+    )
+
+
 def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFrame:
     """Decode every message and name its outcome.
 
@@ -147,9 +164,9 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFr
 
     bad_value = text_bad | quantity.isNull() | price.isNull() | time_bad
 
-    store = _as_text(p["Store"])
+    store = _text_field(p["Store"], "Store")
     if accept_branch:
-        store = F.coalesce(store, _as_text(p["Branch"]))
+        store = F.coalesce(store, _text_field(p["Branch"], "Branch"))
 
     outcome = (
         F.when(malformed, F.lit(MALFORMED_JSON))
@@ -159,11 +176,11 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFr
     )
     decoded = parsed.select(
         "payload",
-        _as_text(p["TransactionID"]).alias("transaction_id"),
-        _as_text(p["CustomerID"]).alias("customer_id"),
+        _text_field(p["TransactionID"], "TransactionID").alias("transaction_id"),
+        _text_field(p["CustomerID"], "CustomerID").alias("customer_id"),
         transaction_time.alias("transaction_time"),
         store.alias("store"),
-        _as_text(p["ProductID"]).alias("product_id"),
+        _text_field(p["ProductID"], "ProductID").alias("product_id"),
         price.alias("total_price"),
         quantity.alias("quantity"),
         *POSITION_COLUMNS,
