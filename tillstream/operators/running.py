@@ -179,13 +179,12 @@ def bucketed_prefix_aggregates(
     order: list[str],
     prefixes: list[Prefix],
     buckets: int,
-    cache: bool = False,
 ) -> DataFrame:
     """:func:`prefix_aggregates` over equal-count range buckets of ``order``.
 
-    Returns ``df``'s columns, the prefix columns and ``_tie``.  With
-    ``cache`` the bucketed rows stay persisted; see :func:`range_buckets`.
+    The bucketed rows are written once (see :func:`range_buckets`).  Returns
+    ``df``'s columns, the prefix columns and ``_tie``.
     """
-    ranged = range_buckets(df, order, buckets, cache)
+    ranged = range_buckets(df, order, buckets)
     out = prefix_aggregates(ranged, keys, [*order, TIE], F.col(BUCKET), prefixes)
     return out.drop(BUCKET)
