@@ -34,3 +34,14 @@ def test_stream_over_a_single_dump_file(spark, sf01):
 
     stream = topic_records(spark, dump_path=os.path.join(sf01, "invoice_messages.parquet"), streaming=True)
     assert stream.isStreaming
+
+
+def test_topic_text_matches_reference_sql(spark, sf01, odd):
+    from oracle import duckdb_rows, spark_rows
+
+    from tillstream.sources.tables import read_table
+    from tillstream.sources.topic import READ_INVOICE_TOPIC_SQL
+
+    for root in (sf01, odd):
+        got = spark_rows(invoice_topic_text(read_table(spark, root, "invoice_messages")))
+        assert got == duckdb_rows(root, READ_INVOICE_TOPIC_SQL)

@@ -96,5 +96,5 @@ def invoice_topic_text(records: DataFrame) -> DataFrame:
 
 # Reference SQL (DuckDB): topic records as text with their position.
 READ_INVOICE_TOPIC_SQL = """
-SELECT CAST(value AS VARCHAR) AS value, "partition", "offset", "timestamp" FROM invoice_messages
+SELECT decode(value) AS value, "partition", "offset", "timestamp" FROM invoice_messages
 """
