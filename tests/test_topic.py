@@ -45,3 +45,10 @@ def test_topic_text_matches_reference_sql(spark, sf01, odd):
     for root in (sf01, odd):
         got = spark_rows(invoice_topic_text(read_table(spark, root, "invoice_messages")))
         assert got == duckdb_rows(root, READ_INVOICE_TOPIC_SQL)
+
+
+def test_publish_options_keep_only_client_settings():
+    from tillstream.sinks.topic import _producer_options
+
+    opts = _producer_options(kafka_options("broker:9092", min_partitions=8))
+    assert opts == {"kafka.bootstrap.servers": "broker:9092"}

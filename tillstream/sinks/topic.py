@@ -16,17 +16,34 @@ from pyspark.sql import functions as F
 from tillstream.schemas import TOPIC_RECORD
 
 
+def _producer_options(kafka: dict) -> dict:
+    """The client settings of a Kafka options dict (source-only options dropped)."""
+    return {k: v for k, v in kafka.items() if k.startswith("kafka.")}
+
+
 def publish_to_kafka(encoded: DataFrame, kafka: dict, topic: str) -> None:
     """Write ``key, value`` rows to a Kafka topic, one record per row."""
     (
         encoded.select("key", F.col("value").cast("binary").alias("value"))
         .write.format("kafka")
-        .options(**kafka)
+        .options(**_producer_options(kafka))
         .option("topic", topic)
         .save()
     )
 
 
+def start_publishing_to_kafka(encoded: DataFrame, kafka: dict, topic: str, checkpoint: str):
+    """Publish a stream of ``key, value`` rows to a Kafka topic as they arrive."""
+    return (
+        encoded.select("key", F.col("value").cast("binary").alias("value"))
+        .writeStream.format("kafka")
+        .options(**_producer_options(kafka))
+        .option("topic", topic)
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
+
+
 def publish_to_folder(encoded: DataFrame, folder: str, topic: str, partitions: int = 2) -> None:
     """Append ``key, value`` rows as records of a topic stored in ``folder``.
 
