@@ -44,6 +44,7 @@ def arrival_buckets(spark: SparkSession, root: str, rows_per_record: int = 1) ->
 
 
 def transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The stores' transactions table."""
     return read_table(spark, root, "store_transactions")
 
 
@@ -77,30 +78,37 @@ def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def total_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Chain revenue over the accepted lines of the topic."""
     return metrics.total_revenue(accepted_lines(spark, root))
 
 
 def total_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """Chain units sold over the accepted lines of the topic."""
     return metrics.total_quantity(accepted_lines(spark, root))
 
 
 def product_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per product over the accepted lines of the topic."""
     return metrics.product_revenue(accepted_lines(spark, root))
 
 
 def store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per store or branch over the accepted lines of the topic."""
     return metrics.store_revenue(accepted_lines(spark, root))
 
 
 def store_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's revenue and share of the chain's revenue."""
     return metrics.store_revenue_share(accepted_lines(spark, root))
 
 
 def top_products_by_revenue(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The ``k`` products with the highest revenue."""
     return metrics.top_products_by_revenue(accepted_lines(spark, root), k)
 
 
 def metrics_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """One row checking metrics and quarantine against the topic."""
     return consumer.metrics_reconciliation(messages(spark, root))
 
 
@@ -108,18 +116,22 @@ def metrics_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def running_total_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Chain revenue after each accepted line, in arrival order."""
     return consumer.running_total_revenue(accepted_lines(spark, root), buckets=arrival_buckets(spark, root))
 
 
 def running_total_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """Chain units after each accepted line, in arrival order."""
     return consumer.running_total_quantity(accepted_lines(spark, root), buckets=arrival_buckets(spark, root))
 
 
 def running_product_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's revenue after each of its lines."""
     return consumer.running_product_revenue(accepted_lines(spark, root), buckets=arrival_buckets(spark, root))
 
 
 def running_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's revenue after each of its lines."""
     return consumer.running_store_revenue(accepted_lines(spark, root), buckets=arrival_buckets(spark, root))
 
 
@@ -208,26 +220,32 @@ def write_metric_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explode_items(spark: SparkSession, root: str) -> DataFrame:
+    """One row per item of the stores' transactions."""
     return flatten.explode_items(transactions(spark, root))
 
 
 def store_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Store-message lines of the flagship stores' files."""
     return flatten.store_invoice_lines(transactions(spark, root))
 
 
 def branch_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Branch-message lines of the branch files, stamped with the current time."""
     return flatten.branch_invoice_lines(transactions(spark, root))
 
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Store and branch lines together, as all producers feed one topic."""
     return flatten.union_sources(transactions(spark, root))
 
 
 def lines_per_source(spark: SparkSession, root: str) -> DataFrame:
+    """Lines each listed file sends (0 for files without items)."""
     return flatten.lines_per_source(transactions(spark, root), read_table(spark, root, "source_files"))
 
 
 def encode_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Every line of every producer as a topic message (key and JSON value)."""
     return encode.encode_invoices(flatten.union_sources(transactions(spark, root)))
 
 
@@ -252,14 +270,17 @@ def with_branch_id(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice lines straight from the stores' files."""
     return flatten.file_invoice_lines(transactions(spark, root))
 
 
 def file_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """The four current metrics computed from the stores' files."""
     return metrics.current_figures(flatten.file_invoice_lines(transactions(spark, root)))
 
 
 def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Lines sent per source against lines accepted from the topic."""
     return consumer.load_reconciliation(
         transactions(spark, root), read_table(spark, root, "source_files"), messages(spark, root)
     )
@@ -269,28 +290,34 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_chain_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Current chain revenue and units from the history tables."""
     return history.latest_chain_totals(
         read_table(spark, root, "revenue_history"), read_table(spark, root, "quantity_history")
     )
 
 
 def latest_product_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's current revenue from its history."""
     return history.latest_product_revenue(read_table(spark, root, "product_revenue_history"))
 
 
 def latest_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's current revenue from its history."""
     return history.latest_store_revenue(read_table(spark, root, "store_revenue_history"))
 
 
 def store_revenue_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's revenue at the end of every day with updates."""
     return history.store_revenue_timeline(read_table(spark, root, "store_revenue_history"))
 
 
 def product_revenue_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's revenue at the end of every day with updates."""
     return history.product_revenue_timeline(read_table(spark, root, "product_revenue_history"))
 
 
 def chain_totals_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Chain revenue and units at the end of every day with updates."""
     return history.chain_totals_timeline(
         read_table(spark, root, "revenue_history"), read_table(spark, root, "quantity_history")
     )
