@@ -104,3 +104,12 @@ def test_range_buckets_split_copies_and_bursts(spark):
     assert Counter(tuple(r) for r in got.select("t", "o", "s").collect()) == Counter(
         tuple(r) for r in want.collect()
     )
+
+
+def test_bucket_count_bounds(spark):
+    from tillstream.operators.running import bucket_count
+
+    cores = spark.sparkContext.defaultParallelism
+    assert bucket_count(10, spark) == cores
+    assert bucket_count(50_000_000, spark) == max(cores, 50)
+    assert bucket_count(250_000_000_000, spark) == 20_000

@@ -134,16 +134,23 @@ BUCKET = "_bucket"
 
 
 def bucket_count(
-    rows: int, spark, rows_per_bucket: int = 1_000_000, min_buckets: int | None = None
+    rows: int,
+    spark,
+    rows_per_bucket: int = 1_000_000,
+    min_buckets: int | None = None,
+    max_buckets: int = 20_000,
 ) -> int:
     """How many buckets for ``rows`` rows: about ``rows_per_bucket`` each.
 
     At least ``min_buckets`` (default: the cluster's parallelism), so a small
     input still spreads a chain-wide key over every core, while a large one
     keeps buckets big enough that the per-bucket carry tables stay small.
+    Buckets are range partitions, so their number is capped at
+    ``max_buckets`` to keep the shuffle's reducer count practical; beyond
+    that, buckets grow (at 2.5e11 rows, 12.5 million rows per bucket).
     """
     floor = min_buckets or spark.sparkContext.defaultParallelism
-    return max(1, floor, -(-rows // rows_per_bucket))
+    return max(1, floor, min(max_buckets, -(-rows // rows_per_bucket)))
 
 
 def range_buckets(
