@@ -133,23 +133,3 @@ def decode(text, accept_branch=True):
     except Bad:
         return "bad_value", None
     return "accepted", line
-
-
-def has_nested_duplicate_keys(text) -> bool:
-    """True when an object inside the message repeats a key (a known edge case)."""
-    found = []
-
-    def hook(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            found.append(True)
-        return dict(pairs)
-
-    try:
-        top = json.JSONDecoder(object_pairs_hook=lambda p: p).raw_decode(text.strip())[0]
-        for _, v in top:
-            if isinstance(v, list) and v and isinstance(v[0], tuple):
-                hook(v)
-    except Exception:
-        return False
-    return bool(found)

@@ -4,7 +4,7 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
-from brute_force import decode, has_nested_duplicate_keys
+from brute_force import decode
 
 from tillstream.operators import decode as D
 from tillstream.sources.tables import read_table
@@ -40,6 +40,8 @@ CASES = [
     ('{"TotalPrice":"NaN"}', "bad_value", None),
     ('{"Store":{"a":1}}', "bad_value", None),
     ('{"Store":["a"]}', "bad_value", None),
+    ('{"Store":{"a":1,"a":2}}', "bad_value", None),
+    ('{"Coupon":{"a":1,"a":2}}', "unknown_field", None),
     ('{"store":"HN"}', "unknown_field", None),
     ('{"Store":"HN","Coupon":"X"}', "unknown_field", None),
     ('{"Store":', "malformed_json", None),
@@ -97,8 +99,6 @@ def test_matches_brute_force_on_tables(spark, request, folder):
     for row in classified:
         outcome, line = decode(row.payload)
         if outcome != row.outcome:
-            if outcome == "bad_value" and row.outcome == "malformed_json" and has_nested_duplicate_keys(row.payload):
-                continue
             mismatches.append((row.payload, outcome, row.outcome))
             continue
         if line is not None:

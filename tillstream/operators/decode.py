@@ -59,6 +59,12 @@ _STRICT_JSON = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
 }
+# The same fields as plain text: used only to tell valid JSON whose nested
+# value the variant parse refused (an object repeating a key) from broken JSON.
+_TEXT_SCHEMA = T.StructType(
+    [T.StructField(name, T.StringType()) for name in MESSAGE_FIELDS]
+    + [T.StructField(_CORRUPT, T.StringType())]
+)
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 LINE_COLUMNS = (
@@ -128,11 +134,14 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFr
     )
     p = {name: F.col("_p")[name] for name in MESSAGE_FIELDS}
 
+    variant_refused = F.col("_p").isNull() | F.col("_p")[_CORRUPT].isNotNull()
+    # Only for the rare rows the variant parse refused although the keys
+    # scanned: a strict plain-text parse decides whether the JSON is valid.
+    text_parse_refused = F.from_json(F.col("payload"), _TEXT_SCHEMA, _STRICT_JSON)[_CORRUPT].isNotNull()
     malformed = (
         F.col("payload").isNull()
         | F.col("_keys").isNull()
-        | F.col("_p").isNull()
-        | F.col("_p")[_CORRUPT].isNotNull()
+        | (variant_refused & F.when(F.col("_keys").isNotNull(), text_parse_refused).otherwise(True))
     )
     unknown = ~F.forall("_keys", lambda k: k.isin(allowed))
 
@@ -162,7 +171,7 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFr
     )
     time_bad = ~_absent(time_field) & ~time_is_text & ~time_is_millis
 
-    bad_value = text_bad | quantity.isNull() | price.isNull() | time_bad
+    bad_value = variant_refused | text_bad | quantity.isNull() | price.isNull() | time_bad
 
     store = _text_field(p["Store"], "Store")
     if accept_branch:
