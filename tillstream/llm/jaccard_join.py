@@ -32,7 +32,7 @@ from tillstream.llm.word_hashes import WordHasher, run_hashes
 SHINGLE_WORDS = 5
 LIKE_PERCENT = 75
 # Shingles that one task compares at a time.
-PART_SHINGLES = 2_000_000
+PART_SHINGLES = 8_000_000
 
 
 def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
@@ -122,7 +122,7 @@ def _packed(n_parts: int):
                     owners.append(doc_id)
                     windows.append(hashes[: _window(len(hashes))].copy())
                     held += len(windows[-1])
-            if held > PART_SHINGLES:
+            if held > PART_SHINGLES // 4:
                 yield from chunk(owners, windows)
                 owners, windows, held = [], [], 0
         if owners:
@@ -185,13 +185,19 @@ def similar_links(sets: DataFrame) -> DataFrame:
     ranked = entries.join(shared, "shingle").groupBy("doc_id", "size").agg(F.sort_array(F.collect_list(region)).alias("regions"))
     own = F.col("size") - F.size("regions")
     wanted = (lacking(F.col("size")) + 1 - own).cast("int")
+    # A document whose shingles are common in the corpus lies in the middle of its copies.
+    centrality = F.aggregate("regions", F.lit(0).cast("double"), lambda sum_, r: sum_ + r["count"]) / F.col("size")
     members = stored(
         ranked.where(wanted > 0)
-        .select("doc_id", "size", F.explode(F.slice("regions", F.lit(1), wanted)).alias("region"))
-        .select("doc_id", "size", F.col("region.shingle").alias("shingle")),
+        .select("doc_id", "size", own.alias("own"), centrality.alias("centrality"),
+                F.posexplode(F.slice("regions", F.lit(1), wanted)).alias("at", "region"))
+        .select("doc_id", "size", (F.col("size") - F.col("own") - F.col("at")).alias("left"), "centrality",
+                F.col("region.shingle").alias("shingle")),
         "region-members",
     )
-    pivots = members.groupBy("shingle").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
+    pivots = members.groupBy("shingle").agg(
+        F.max_by("doc_id", F.struct("centrality", "doc_id")).alias("pivot"), F.count("*").alias("n")
+    ).where("n > 1")
     placed = stored(members.join(pivots.select("shingle", "pivot"), "shingle"), "placed-members")
     to_pivot = placed.where("doc_id <> pivot").select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
     distances = stored(_compared(to_pivot, sets), "pivot-distances")
@@ -201,19 +207,22 @@ def similar_links(sets: DataFrame) -> DataFrame:
     known = placed.join(
         distances.select(F.col("a").alias("doc_id"), F.col("b").alias("pivot"), "distance"), ["doc_id", "pivot"], "left"
     ).join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "shingle", "doc_id", "size", F.coalesce("distance", F.lit(0.0)).alias("distance"),
+        "shingle", "doc_id", "size", "left", F.coalesce("distance", F.lit(0.0)).alias("distance"),
         F.coalesce("component", "doc_id").alias("component"), (F.col("doc_id") == F.col("pivot")).alias("is_pivot"),
     )
     open_regions = known.groupBy("shingle").agg(
         F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")
     ).where("least <> most and n > 2").select("shingle")
     rest = stored(known.where("not is_pivot").join(open_regions, "shingle", "left_semi"), "open-regions")
-    other = rest.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "distance", "component")])
+    other = rest.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "size", "left", "distance", "component")])
     within = (100 - LIKE_PERCENT) / 100 + 1e-9
+    # In the first region where two documents meet they have no rarer shingle in
+    # common, so at most those left in either one's order from there on.
+    most_common = F.least("left", "left_b")
     pairs = rest.join(other, "shingle").where(
         (F.col("doc_id") < F.col("doc_id_b")) & (F.col("component") != F.col("component_b"))
         & (F.abs(F.col("distance") - F.col("distance_b")) <= within)
-        & (100 * F.least("size", "size_b") >= LIKE_PERCENT * F.greatest("size", "size_b"))
+        & (100 * most_common >= LIKE_PERCENT * (F.col("size") + F.col("size_b") - most_common))
     ).select(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b")).distinct()
     return links.unionByName(_compared(pairs, sets).where("linked").select("a", "b"))
 
