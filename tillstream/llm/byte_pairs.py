@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import base64
 import os
+import pickle
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -43,8 +45,16 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _number_words(batches: Iterator[pa.RecordBatch], chunk_words: int) -> Iterator[pa.RecordBatch]:
-    """Per chunk: a row per distinct word with its number, and a row with the texts as numbers."""
+def _pack(*parts: object) -> bytes:
+    return zstandard.compress(pickle.dumps(parts, protocol=5), 5)
+
+
+def _unpack(packed: bytes) -> tuple:
+    return pickle.loads(zstandard.decompress(packed))
+
+
+def _number_words(batches: Iterator[pa.RecordBatch], chunk_words: int, n_parts: int) -> Iterator[pa.RecordBatch]:
+    """Per chunk: its texts as numbers of distinct words, and these words, packed by part of the word hash."""
     first = TaskContext.get().partitionId() << 32
 
     def numbered(chunk: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -56,21 +66,18 @@ def _number_words(batches: Iterator[pa.RecordBatch], chunk_words: int) -> Iterat
         by_count = np.argsort(-np.bincount(codes, minlength=len(coded.dictionary)), kind="stable")
         number = np.empty(len(by_count), "<u4")
         number[by_count] = np.arange(len(by_count), dtype="<u4")
-        planes = number[codes].view("u1").reshape(-1, 4).T.tobytes() if len(codes) else b""
-        size = len(by_count)
-        # No pre-token mixes a zero byte with digits, so this key meets no word.
-        key = pa.array([f"\0{chunk}"])
-        nothing = pa.nulls(size, pa.binary())
-        ids = pa.ListArray.from_arrays([0, len(rows)], rows["id"].combine_chunks())
-        lengths = pa.ListArray.from_arrays([0, len(rows)], pc.list_value_length(words))
-        return pa.record_batch({
-            "chunk": pa.array(np.full(size + 1, chunk, "i8")),
-            "word": pa.concat_arrays([coded.dictionary.cast(pa.string()), key]),
-            "number": pa.array(np.append(number.astype("i4"), np.int32(-1))),
-            "sequence": pa.concat_arrays([nothing, pa.array([zstandard.compress(planes, 6)])]),
-            "ids": pa.concat_arrays([pa.nulls(size, ids.type), ids]),
-            "lengths": pa.concat_arrays([pa.nulls(size, lengths.type), lengths]),
-        })
+        planes = np.ascontiguousarray(number[codes].view("u1").reshape(-1, 4).T)
+        packed = [(chunk % n_parts, chunk, _pack(rows["id"].combine_chunks(), pc.list_value_length(words), planes), None)]
+        distinct = coded.dictionary.take(pa.array(by_count)).to_numpy(zero_copy_only=False)
+        if len(distinct):
+            part = pd.util.hash_array(distinct, categorize=False) % n_parts
+            in_part = np.argsort(part, kind="stable")
+            for numbers in np.split(in_part, np.flatnonzero(np.diff(part[in_part])) + 1):
+                packed.append((int(part[numbers[0]]), chunk, None, _pack(numbers.astype("i4"), distinct[numbers].tolist())))
+        kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, kind) for c, kind in zip(zip(*packed), kinds, strict=True)], ["part", "chunk", "texts", "words"]
+        )
 
     held, n_words, chunk = [], 0, first
     for batch in batches:
@@ -98,61 +105,57 @@ def encode(
     spark = documents.sparkSession
     vocabulary = spark.sparkContext.broadcast(ranks)
     id_type = documents.schema[id_col].dataType.simpleString()
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode_words(part: pa.Table) -> pa.Table:
         # The pattern takes the whole word: it has been split off already.
         coder = tiktoken.Encoding(
             "words", pat_str=r"[\s\S]+", mergeable_ranks=vocabulary.value, special_tokens={}
         )
-        last, tokens = None, []
-        for batch in batches:
-            encoded = []
-            for word, number in zip(batch["word"].to_pylist(), batch["number"].to_pylist(), strict=True):
-                if word != last:
-                    last, tokens = word, coder.encode_ordinary(word) if number >= 0 else []
-                encoded.append(tokens)
-            yield pa.record_batch({
-                "chunk": batch["chunk"], "number": batch["number"], "tokens": pa.array(encoded, pa.list_(pa.int32())),
-                "sequence": batch["sequence"], "ids": batch["ids"], "lengths": batch["lengths"],
-            })
+        known: dict[str, list[int]] = {}
+        encoded = []
+        for packed in part["words"]:
+            if not packed.is_valid:
+                encoded.append(None)
+                continue
+            numbers, words = _unpack(packed.as_py())
+            for word in words:
+                if word not in known:
+                    known[word] = coder.encode_ordinary(word)
+            tokens = [known[word] for word in words]
+            sizes = np.fromiter(map(len, tokens), "i4", len(tokens))
+            encoded.append(_pack(numbers, sizes, np.fromiter(chain.from_iterable(tokens), "<u4", sizes.sum())))
+        return pa.table({"chunk": part["chunk"], "texts": part["texts"], "tokens": pa.array(encoded, pa.binary())})
 
     def put_together(chunk: pa.Table) -> pa.Table:
-        chunk = chunk.sort_by("number").combine_chunks()
-        tokens = chunk["tokens"].combine_chunks()
-        layout = chunk.slice(0, 1)
-        planes = np.frombuffer(zstandard.decompress(layout["sequence"][0].as_py()), "u1")
-        sequence = np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel() + 1
-        # Rows are sorted by number and the layout row is the first, so word n is row n + 1.
-        sizes = pc.list_value_length(tokens).to_numpy(zero_copy_only=False).astype("i8")
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        flat = tokens.flatten().to_numpy(zero_copy_only=False)
-        lengths = layout["lengths"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        texts, start = [], 0
-        for length in lengths.tolist():
-            words = sequence[start : start + length]
-            start += length
-            each = sizes[words]
-            first = np.cumsum(each) - each
-            at = np.repeat(ends[words] - first, each) + np.arange(each.sum())
-            texts.append(flat[at].astype("<u4").tobytes())
-        ids = layout["ids"].combine_chunks().flatten()
+        ids, lengths, planes = _unpack(next(x for x in chunk["texts"] if x.is_valid).as_py())
+        words = [_unpack(x.as_py()) for x in chunk["tokens"] if x.is_valid]
+        sequence = np.ascontiguousarray(planes.T).view("<u4").ravel()
+        if words:
+            numbers, each, flat = (np.concatenate(parts) for parts in zip(*words, strict=True))
+            sizes, starts = np.empty(len(numbers), "i8"), np.empty(len(numbers), "i8")
+            sizes[numbers], starts[numbers] = each, np.cumsum(each) - each
+        texts, at = [], 0
+        for length in lengths.to_pylist():
+            if not length:
+                texts.append(b"")
+                continue
+            word = sequence[at : at + length]
+            at += length
+            size = sizes[word]
+            texts.append(flat[np.repeat(starts[word] - np.cumsum(size) + size, size) + np.arange(size.sum())].tobytes())
         return pa.table({"id": ids, "tokens": pa.array(texts, pa.binary())})
 
     words = documents.select(
         F.col(id_col).alias("id"),
         F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0)).alias("words"),
     )
-    layout = f"sequence binary, ids array<{id_type}>, lengths array<int>"
-    numbered = words.mapInArrow(
-        lambda batches: _number_words(batches, chunk_words), f"chunk long, word string, number int, {layout}"
-    )
-    n_words = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    encoded = (
-        numbered.repartition(n_words, "word").sortWithinPartitions("word")
-        .mapInArrow(encode_words, f"chunk long, number int, tokens array<int>, {layout}")
-    )
     return (
-        encoded.groupBy("chunk").applyInArrow(put_together, f"id {id_type}, tokens binary")
+        words.mapInArrow(
+            lambda batches: _number_words(batches, chunk_words, n_parts), "part int, chunk long, texts binary, words binary"
+        )
+        .groupBy("part").applyInArrow(encode_words, "chunk long, texts binary, tokens binary")
+        .groupBy("chunk").applyInArrow(put_together, f"id {id_type}, tokens binary")
         .withColumnRenamed("id", id_col)
     )
 
