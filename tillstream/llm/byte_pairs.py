@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import pickle
+import zlib
 from collections.abc import Iterator
 from itertools import chain
 
@@ -36,7 +37,7 @@ SPLIT_PATTERN = (
 )
 
 # Pre-tokens numbered together; bounds the memory of a task that puts texts together.
-CHUNK_WORDS = 6_000_000
+CHUNK_WORDS = 2_500_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -53,8 +54,10 @@ def _unpack(packed: bytes) -> tuple:
     return pickle.loads(zstandard.decompress(packed))
 
 
-def _number_words(batches: Iterator[pa.RecordBatch], chunk_words: int, n_parts: int) -> Iterator[pa.RecordBatch]:
-    """Per chunk: its texts as numbers of distinct words, and these words, packed by part of the word hash."""
+def _number_words(
+    batches: Iterator[pa.RecordBatch], chunk_words: int, n_parts: int, texts: bool
+) -> Iterator[pa.RecordBatch]:
+    """Per chunk: its texts as numbers of distinct words, or these words, packed by part of the word hash."""
     first = TaskContext.get().partitionId() << 32
 
     def numbered(chunk: int, held: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -67,20 +70,25 @@ def _number_words(batches: Iterator[pa.RecordBatch], chunk_words: int, n_parts:
         number = np.empty(len(by_count), "<u4")
         number[by_count] = np.arange(len(by_count), dtype="<u4")
         planes = np.ascontiguousarray(number[codes].view("u1").reshape(-1, 4).T)
-        packed = [(chunk % n_parts, chunk, _pack(rows["id"].combine_chunks(), pc.list_value_length(words), planes), None)]
+        check = zlib.crc32(planes)
+        if texts:
+            packed = _pack(check, rows["id"].combine_chunks(), pc.list_value_length(words), planes)
+            return pa.record_batch({"chunk": pa.array([chunk], pa.int64()), "packed": pa.array([packed], pa.binary())})
+        packed = []
         distinct = coded.dictionary.take(pa.array(by_count)).to_numpy(zero_copy_only=False)
         if len(distinct):
             part = pd.util.hash_array(distinct, categorize=False) % n_parts
             in_part = np.argsort(part, kind="stable")
             for numbers in np.split(in_part, np.flatnonzero(np.diff(part[in_part])) + 1):
-                packed.append((int(part[numbers[0]]), chunk, None, _pack(numbers.astype("i4"), distinct[numbers].tolist())))
-        kinds = (pa.int32(), pa.int64(), pa.binary(), pa.binary())
+                packed.append((int(part[numbers[0]]), chunk, _pack(check, numbers.astype("i4"), distinct[numbers].tolist())))
+        columns = list(zip(*packed, strict=True)) or [[], [], []]
+        kinds = (pa.int32(), pa.int64(), pa.binary())
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, kind) for c, kind in zip(zip(*packed), kinds, strict=True)], ["part", "chunk", "texts", "words"]
+            [pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], ["part", "chunk", "packed"]
         )
 
     held, n_words, chunk = [], 0, first
-    for batch in batches:
+    for batch in (batch.slice(at, 512) for batch in batches for at in range(0, len(batch), 512)):
         held.append(batch)
         n_words += len(batch["words"].flatten())
         if n_words >= chunk_words:
@@ -101,6 +109,9 @@ def encode(
 
     ``tokens`` holds the ids as little-endian unsigned 32-bit integers.  A null
     text counts as empty and has no tokens; repeated rows stay repeated.
+
+    ``documents`` is read twice and must come in the same order both times, as a
+    stored table does; otherwise the job stops with an error.
     """
     spark = documents.sparkSession
     vocabulary = spark.sparkContext.broadcast(ranks)
@@ -114,25 +125,28 @@ def encode(
         )
         known: dict[str, list[int]] = {}
         encoded = []
-        for packed in part["words"]:
-            if not packed.is_valid:
-                encoded.append(None)
-                continue
-            numbers, words = _unpack(packed.as_py())
+        for packed in part["packed"]:
+            check, numbers, words = _unpack(packed.as_py())
             for word in words:
                 if word not in known:
                     known[word] = coder.encode_ordinary(word)
             tokens = [known[word] for word in words]
             sizes = np.fromiter(map(len, tokens), "i4", len(tokens))
-            encoded.append(_pack(numbers, sizes, np.fromiter(chain.from_iterable(tokens), "<u4", sizes.sum())))
-        return pa.table({"chunk": part["chunk"], "texts": part["texts"], "tokens": pa.array(encoded, pa.binary())})
+            encoded.append(_pack(check, numbers, sizes, np.fromiter(chain.from_iterable(tokens), "<u4", sizes.sum())))
+        return pa.table({
+            "chunk": part["chunk"], "texts": pa.array([False] * len(encoded)), "packed": pa.array(encoded, pa.binary()),
+        })
 
     def put_together(chunk: pa.Table) -> pa.Table:
-        ids, lengths, planes = _unpack(next(x for x in chunk["texts"] if x.is_valid).as_py())
-        words = [_unpack(x.as_py()) for x in chunk["tokens"] if x.is_valid]
+        is_text = chunk["texts"].to_pylist()
+        rows = [_unpack(x.as_py()) for x in chunk["packed"]]
+        words = [row for row, text in zip(rows, is_text, strict=True) if not text]
+        (check, ids, lengths, planes), *more = [row for row, text in zip(rows, is_text, strict=True) if text] or [(0,) * 4]
+        if more or any(row[0] != check for row in words):
+            raise RuntimeError("the documents came in another order the second time; store them before encoding")
         sequence = np.ascontiguousarray(planes.T).view("<u4").ravel()
         if words:
-            numbers, each, flat = (np.concatenate(parts) for parts in zip(*words, strict=True))
+            numbers, each, flat = (np.concatenate(parts) for parts in list(zip(*words, strict=True))[1:])
             sizes, starts = np.empty(len(numbers), "i8"), np.empty(len(numbers), "i8")
             sizes[numbers], starts[numbers] = each, np.cumsum(each) - each
         texts, at = [], 0
@@ -150,11 +164,14 @@ def encode(
         F.col(id_col).alias("id"),
         F.regexp_extract_all(F.coalesce(text_col, F.lit("")), F.lit(SPLIT_PATTERN), F.lit(0)).alias("words"),
     )
+    sequences = words.mapInArrow(
+        lambda batches: _number_words(batches, chunk_words, n_parts, texts=True), "chunk long, packed binary"
+    ).select("chunk", F.lit(True).alias("texts"), "packed")
+    encoded = words.mapInArrow(
+        lambda batches: _number_words(batches, chunk_words, n_parts, texts=False), "part int, chunk long, packed binary"
+    ).groupBy("part").applyInArrow(encode_words, "chunk long, texts boolean, packed binary")
     return (
-        words.mapInArrow(
-            lambda batches: _number_words(batches, chunk_words, n_parts), "part int, chunk long, texts binary, words binary"
-        )
-        .groupBy("part").applyInArrow(encode_words, "chunk long, texts binary, tokens binary")
+        sequences.unionByName(encoded)
         .groupBy("chunk").applyInArrow(put_together, f"id {id_type}, tokens binary")
         .withColumnRenamed("id", id_col)
     )

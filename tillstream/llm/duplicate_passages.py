@@ -86,22 +86,26 @@ def duplicate_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str
         ),
         "known-blocks",
     )
-    repeated = (
-        index.join(blocks.where("n > 1").select("anchor", "whole", F.col("source.doc_id").alias("source_id")), ["anchor", "whole"])
-        .where("doc_id > source_id").select("doc_id", "first", "last")
+    # Blocks that occur more than once, in any document.
+    sources = blocks.where("n > 1").select("anchor", "whole", F.col("source.doc_id").alias("source_id"))
+    shared = stored(
+        index.join(sources, ["anchor", "whole"]).select("anchor", "doc_id", "source_id", "first", "last"), "shared-blocks"
     )
+    repeated = shared.where("doc_id > source_id").select("doc_id", "first", "last")
     # Anchors with different blocks around them: a factor may begin or end inside.
     edges = blocks.groupBy("anchor").count().where("count > 1").select("anchor")
-    to_check = (
-        blocks.join(edges, "anchor", "left_semi").select("source.*")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("blocks"))
+    first_seen = blocks.where("n = 1").select("anchor", "source.*").unionByName(
+        shared.where("doc_id = source_id").drop("source_id")
+    )
+    to_check = first_seen.join(edges, "anchor", "left_semi").groupBy("doc_id").agg(
+        F.collect_list(F.struct("first", "last")).alias("blocks")
     )
     windows = stored(
         texts.join(to_check, "doc_id").mapInArrow(_single_windows, "doc_id long, window long, at int"), "edge-windows"
     )
-    sources = windows.groupBy("window").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("most"))
+    first_windows = windows.groupBy("window").agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("most"))
     at_edges = (
-        windows.join(sources.where("source_id < most"), "window").where("doc_id > source_id")
+        windows.join(first_windows.where("source_id < most"), "window").where("doc_id > source_id")
         .select("doc_id", F.col("at").alias("first"), F.col("at").alias("last"))
     )
     return repeated.unionByName(at_edges).withColumnRenamed("doc_id", id_col)

@@ -41,6 +41,7 @@ LABELLED_BLOCKS = (
     (60, 0, 40, 0, 55, 0, 0, 0, 0, 1), (35, 5, 3, 100, 60, 0, 0, 0, 0, 1), (22, 0, 70, 0, 4, 100, 0, 0, 0, 1),
     (16, 12, 50, 0, 50, 0, 0, 0, 0, 1), (6, 0, 50, 0, 40, 0, 0, 0, 0, 1), (4, 0, 35, 0, 60, 0, 0, 0, 0, 1),
     (7, 0, 2, 100, 50, 0, 0, 0, 1, 1), (5, 0, 30, 0, 45, 0, 0, 0, 1, 1), (9, 0, 0, 0, 30, 0, 0, 0, 1, 1),
+    (60, 0, 0, 0, 0, 0, 0, 0, 0, 1), (25, 0, 50, 0, 0, 0, 0, 0, 0, 1), (40, 0, 2, 100, 0, 0, 0, 0, 0, 1),
     (2, 100, 2, 100, 2, 100, 0, 0, 0, 0), (12, 90, 3, 100, 3, 100, 0, 0, 0, 0), (30, 80, 5, 100, 60, 0, 0, 0, 0, 0),
     (3, 0, 2, 100, 2, 100, 0, 0, 0, 0), (5, 60, 60, 0, 3, 100, 0, 0, 0, 0), (4, 0, 3, 100, 1, 100, 0, 0, 0, 0),
     (2, 100, 60, 0, 50, 0, 0, 0, 0, 0), (3, 0, 4, 100, 0, 0, 0, 0, 0, 0), (20, 70, 2, 100, 2, 100, 0, 0, 0, 0),
