@@ -107,8 +107,10 @@ def _text_field(field: Column, name: str) -> Column:
     repeated field takes its last value).
     """
     kind = _json_type(field)
+    # The message is a flat object; what follows it is no part of it.
+    message = F.regexp_extract("payload", r'(?s)^\s*+\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}', 0)
     written = F.regexp_extract(
-        F.col("payload"), r'(?s).*"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1
+        F.when(message != "", message).otherwise(F.col("payload")), r'(?s).*"' + name + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1
     )
     return F.when(kind.startswith("DECIMAL") | (kind == "DOUBLE"), written).otherwise(
         _as_text(field)

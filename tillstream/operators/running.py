@@ -129,6 +129,13 @@ def prefix_aggregates(
     return joined.select(*df.columns, *outputs)
 
 
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder, for steps that read it several times."""
+    folder = scratch_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 TIE = "_tie"
 BUCKET = "_bucket"
 
@@ -145,9 +152,9 @@ def bucket_count(
     At least ``min_buckets`` (default: the cluster's parallelism), so a small
     input still spreads a chain-wide key over every core, while a large one
     keeps buckets big enough that the per-bucket carry tables stay small.
-    Buckets are range partitions, so their number is capped at
-    ``max_buckets`` to keep the shuffle's reducer count practical; beyond
-    that, buckets grow (at 2.5e11 rows, 12.5 million rows per bucket).
+    This is the number of range partitions, at most ``max_buckets`` to keep
+    the shuffle's reducer count practical; a larger partition is cut into
+    several buckets by :func:`range_buckets`, so buckets never grow.
     """
     floor = min_buckets or spark.sparkContext.defaultParallelism
     return max(1, floor, min(max_buckets, -(-rows // rows_per_bucket)))
@@ -169,7 +176,9 @@ def range_buckets(
     ranged = (
         df.withColumn(TIE, F.monotonically_increasing_id())
         .repartitionByRange(buckets, *[F.col(c) for c in order], F.col(TIE))
-        .withColumn(BUCKET, F.spark_partition_id().cast("bigint"))
+        .sortWithinPartitions(*order, TIE)
+        # Ids rise by row within a partition: a bucket is a run of 2**20 sorted rows at most.
+        .withColumn(BUCKET, F.shiftright(F.monotonically_increasing_id(), 20))
     )
     if cache:
         ranged = ranged.persist()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.decode import classify_messages, decode_invoices
 from tillstream.operators.metrics import figure_value, metric_rows
-from tillstream.operators.running import Prefix, bucket_count, bucketed_prefix_aggregates
+from tillstream.operators.running import Prefix, bucket_count, bucketed_prefix_aggregates, materialized
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
@@ -61,13 +61,14 @@ def metric_history(lines: DataFrame, buckets: int | None = None) -> DataFrame:
 
 
 def _running(lines: DataFrame, key: str | None, amount, buckets: int | None) -> DataFrame:
-    rows = lines.select(*([key] if key else []), amount.alias("_amount"), *ARRIVAL_ORDER)
+    # Counting, sampling for the ranges and summing all read the rows; decode them once.
+    rows = materialized(lines.select(*([key] if key else []), amount.alias("_amount"), *ARRIVAL_ORDER), "running-lines")
     return bucketed_prefix_aggregates(
         rows,
         [key] if key else [],
         list(ARRIVAL_ORDER),
         [Prefix("_run", "sum", "_amount")],
-        _buckets(lines, buckets, 1),
+        _buckets(rows, buckets, 1),
     )
 
 
@@ -112,16 +113,17 @@ def metrics_reconciliation(messages: DataFrame, accept_branch: bool = True) -> D
     first, then summed again, so they check the grouping itself rather than
     repeat the chain total.
     """
-    # One pass over the messages: a partial aggregate per (outcome, product,
-    # store), small and shared (its exchange is reused) by the three checks.
-    grouped = (
+    # One pass over the messages: an aggregate per (outcome, product, store),
+    # small and written once for the three checks.
+    grouped = materialized(
         classify_messages(messages, accept_branch)
         .groupBy("outcome", "product_id", "store")
         .agg(
             F.count(F.lit(1)).alias("_n"),
             F.sum("total_price").alias("_p"),
             F.sum(F.col("quantity").cast("bigint")).alias("_q"),
-        )
+        ),
+        "reconciled-groups",
     )
     accepted = F.col("outcome") == "accepted"
     totals = grouped.agg(
