@@ -187,11 +187,14 @@ def similar_links(sets: DataFrame) -> DataFrame:
     wanted = (lacking(F.col("size")) + 1 - own).cast("int")
     # A document whose shingles are common in the corpus lies in the middle of its copies.
     centrality = F.aggregate("regions", F.lit(0).cast("double"), lambda sum_, r: sum_ + r["count"]) / F.col("size")
+    # The measures come before the explode, which would otherwise repeat them for each region.
+    measured = ranked.where(wanted > 0).select(
+        "doc_id", (F.col("size") - own).alias("known"), "size", centrality.alias("centrality"),
+        F.slice("regions", F.lit(1), wanted).alias("rarest"),
+    )
     members = stored(
-        ranked.where(wanted > 0)
-        .select("doc_id", "size", own.alias("own"), centrality.alias("centrality"),
-                F.posexplode(F.slice("regions", F.lit(1), wanted)).alias("at", "region"))
-        .select("doc_id", "size", (F.col("size") - F.col("own") - F.col("at")).alias("left"), "centrality",
+        measured.select("doc_id", "size", "known", "centrality", F.posexplode("rarest").alias("at", "region"))
+        .select("doc_id", "size", (F.col("known") - F.col("at")).alias("left"), "centrality",
                 F.col("region.shingle").alias("shingle")),
         "region-members",
     )
