@@ -19,6 +19,7 @@ from tillstream.llm.storage import stored, table
 
 # Labelled rows that the model is fitted on, at most.
 TRAINING_ROWS = 20_000
+TRAINING_TASKS = 16
 WORD_FEATURES = 1024
 SHAPE_FEATURES = 256
 KEEP_FROM = 0.3
@@ -33,12 +34,14 @@ def _banded(name: str, value: Column, bands: int = 20) -> Column:
 def with_features(documents: DataFrame, text_col: str = "text") -> DataFrame:
     """Adds the vector ``features``; labels, language, source and id have no part in it."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    counted = documents.withColumn("_words", F.split(F.trim(text), r"\s+")).withColumns({
+    # Counting what is left without the other characters is faster than finding each one.
+    lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+    counted = documents.withColumn("_words", F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")).withColumns({
         "_size": F.length(text),
-        "_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "_symbols": F.regexp_count(text, F.lit(r"[^\p{L}\p{N}\s.,]")),
-        "_digits": F.regexp_count(text, F.lit(r"\p{N}")),
-        "_lines": F.regexp_count(text, F.lit(r"\n")) + 1,
+        "_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")),
+        "_symbols": F.length(F.regexp_replace(text, r"[\p{L}\p{N}\s.,]+", "")),
+        "_digits": F.length(F.regexp_replace(text, r"\P{N}+", "")),
+        "_lines": lines,
         "_distinct": F.size(F.array_distinct("_words")),
     })
     size, words = F.col("_size"), F.size("_words")
@@ -64,21 +67,12 @@ def with_features(documents: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", seed: int = 3) -> FMClassificationModel:
-    """Fit the machine on at most ``TRAINING_ROWS`` labelled rows, taken in seeded hash order.
-
-    Rows without a label are left out.
-    """
-    sample = (
-        labelled.where(F.col(label_col).isNotNull())
-        .orderBy(F.xxhash64(F.lit(seed), text_col)).limit(TRAINING_ROWS)
-        .select(text_col, F.col(label_col).cast("double").alias("label"))
-    )
-    vectors = stored(with_features(sample, text_col).select("label", "features"), "training-vectors").cache()
+    """Fit the machine on the labelled rows; callers bound their number. Rows without a label are left out."""
+    sample = labelled.where(F.col(label_col).isNotNull()).select(text_col, F.col(label_col).cast("double").alias("label"))
+    # The classifier keeps these vectors in memory by itself.
+    vectors = stored(with_features(sample, text_col).select("label", "features"), "training-vectors")
     machine = FMClassifier(factorSize=2, maxIter=60, stepSize=0.03, regParam=1e-2, seed=seed, solver="adamW")
-    try:
-        return machine.fit(vectors)
-    finally:
-        vectors.unpersist()
+    return machine.fit(vectors.repartition(TRAINING_TASKS))
 
 
 def score(documents: DataFrame, model: FMClassificationModel, text_col: str = "text") -> DataFrame:
@@ -92,10 +86,16 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
 
 
-def fit_on_labels(documents: DataFrame, labels: DataFrame) -> FMClassificationModel:
-    """Fit on the labelled documents that are not held out."""
-    marks = labels.where(~held_out()).select("doc_id", "quality").dropDuplicates(["doc_id"])
-    return fit(documents.select("doc_id", "text").join(marks, "doc_id"))
+def fit_on_labels(documents: DataFrame, labels: DataFrame, seed: int = 3) -> FMClassificationModel:
+    """Fit on the labelled documents that are not held out, at most ``TRAINING_ROWS`` of them.
+
+    They are taken in seeded hash order of their ids, before any text is read.
+    """
+    marks = (
+        labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", "quality").dropDuplicates(["doc_id"])
+        .orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(TRAINING_ROWS)
+    )
+    return fit(documents.select("doc_id", "text").join(marks, "doc_id"), seed=seed)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
