@@ -176,7 +176,9 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFr
     bad_value = variant_refused | text_bad | quantity.isNull() | price.isNull() | time_bad
 
     store = _text_field(p["Store"], "Store")
+    store_field = F.when(~_absent(p["Store"]), F.lit("Store"))
     if accept_branch:
+        store_field = F.coalesce(store_field, F.when(~_absent(p["Branch"]), F.lit("Branch")))
         store = F.coalesce(store, _text_field(p["Branch"], "Branch"))
 
     outcome = (
@@ -191,6 +193,7 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFr
         _text_field(p["CustomerID"], "CustomerID").alias("customer_id"),
         transaction_time.alias("transaction_time"),
         store.alias("store"),
+        store_field.alias("store_field"),
         _text_field(p["ProductID"], "ProductID").alias("product_id"),
         price.alias("total_price"),
         quantity.alias("quantity"),
@@ -224,6 +227,15 @@ def accepted_lines(classified: DataFrame) -> DataFrame:
     )
 
 
+def lines_with_store_field(messages: DataFrame) -> DataFrame:
+    """Accepted lines with ``store_field``: whether ``Store`` or ``Branch`` named the store, null if neither did."""
+    return _select_where(
+        classify_messages(messages),
+        F.col("outcome") == ACCEPTED,
+        [F.col(c) for c in (*LINE_COLUMNS, "store_field", *POSITION_COLUMNS)],
+    )
+
+
 def rejected_messages(classified: DataFrame) -> DataFrame:
     """The rejected messages of classified messages, with their reason."""
     return _select_where(

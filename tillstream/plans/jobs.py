@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import session
-from tillstream.operators import decode, derive, encode, flatten, history, metrics
+from tillstream.operators import decode, derive, encode, flatten, history, metrics, sales_reports
 from tillstream.plans import consumer
 from tillstream.sinks import history as history_sink
 from tillstream.sinks import topic as topic_sink
@@ -97,6 +97,27 @@ def store_revenue(spark: SparkSession, root: str) -> DataFrame:
     return metrics.store_revenue(accepted_lines(spark, root))
 
 
+def hourly_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue per store and hour of sale, for the intraday chart."""
+    return sales_reports.hourly_store_revenue(decode.lines_with_store_field(messages(spark, root)))
+
+
+def product_units_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each product sold by each store, to plan stock."""
+    return sales_reports.product_units_by_store(accepted_lines(spark, root))
+
+
+def late_line_report(spark: SparkSession, root: str) -> DataFrame:
+    """Lines per store that arrive long after their sale; the late lines form a table of their own.
+
+    Lines are decoded once and written in two partitions; ``late=true`` holds the late ones.
+    """
+    folder = session.scratch_dir(spark, "line-delays")
+    delayed = sales_reports.with_delay(decode.lines_with_store_field(messages(spark, root)))
+    delayed.write.partitionBy("late").parquet(folder)
+    return sales_reports.late_line_report(spark.read.schema(delayed.schema).parquet(folder))
+
+
 def store_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     """Each store's revenue and share of the chain's revenue."""
     return metrics.store_revenue_share(accepted_lines(spark, root))

@@ -68,10 +68,10 @@ def publish_to_folder(encoded: DataFrame, folder: str, topic: str, partitions: i
 
 
 def _next_offset(spark: SparkSession, folder: str) -> int:
-    try:
-        top = spark.read.schema(TOPIC_RECORD).parquet(folder).agg(F.max("offset")).first()[0]
-    except Exception:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return 0
+    top = spark.read.schema(TOPIC_RECORD).parquet(folder).agg(F.max("offset")).first()[0]
     return 0 if top is None else top + 1
 
 
