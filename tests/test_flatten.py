@@ -120,3 +120,24 @@ def test_encoded_store_lines_decode_back(spark, sf01):
     bad = decoded.where(F.col("outcome") != "accepted").count()
     odd_times = lines.where(~F.col("transaction_time").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}T")).count()
     assert bad == odd_times
+
+
+def test_all_producers_lines(spark):
+    # Made-up files: a store, a branch, and one of neither kind.
+    clock = dt.datetime(2025, 5, 1, 2, 0)
+    item = [("P1", 2, Decimal("10"))]
+    rows = [
+        ("in/transactions_data_HN.json", "T1", "C1", "2025-05-01T09:00:00", item),
+        ("in/transactions_data_branch_7.json", "T2", None, "2025-05-01T09:05:00", item * 2),
+        ("in/transactions_data_branch_7.json", "T3", "C1", None, []),
+        ("in/other.json", "T4", "C1", "2025-05-01T09:05:00", item),
+        (None, "T5", "C1", "2025-05-01T09:05:00", item),
+    ]
+    transactions = spark.createDataFrame(rows, TRANSACTION)
+    store = ("T1", "C1", "2025-05-01T09:00:00", None, "P1", 2, Decimal("20"), "HN", None)
+    branch = ("T2", None, None, clock, "P1", 2, Decimal("20"), None, "7")
+    union = FL.union_sources(transactions, F.lit(clock))
+    assert sorted(map(tuple, union.collect())) == [store, branch, branch]
+    assert union._jdf.queryExecution().optimizedPlan().toString().count("Generate ") == 1
+    lines = FL.branch_invoice_lines(transactions, F.lit(clock)).collect()
+    assert [tuple(r) for r in lines] == [("T2", None, clock, "P1", 2, Decimal("20"), "7")] * 2

@@ -50,7 +50,8 @@ def topic_records(
 
     Pass either ``kafka`` (options from :func:`kafka_options`) or the path of
     a Parquet dump.  With ``streaming`` the records arrive as a stream; a dump
-    folder then feeds one micro-batch per file (or ``max_files_per_trigger``).
+    folder then feeds all its files in one micro-batch, or
+    ``max_files_per_trigger`` of them at a time.
     """
     if (dump_path is None) == (kafka is None):
         raise ValueError("give exactly one of dump_path or kafka")
