@@ -109,11 +109,22 @@ def test_url_rules_and_mined_rules(spark):
     assert got[1] == ("sub.example.com", "/en/1", "example.com/en/", "block")
     assert got[2][2:] == ("www.example.com/en/", "allow") and got[3][2:] == ("com/", "allow") and got[4][2:] == ("net/fr/", "block")
     assert got[5][:3] == got[6][:3] == ("", "", None)
-    # "net" only occurs in blocked examples; nothing is known about "org".
-    assert got[7][2:] == (None, "block") and got[10][2:] == (None, "allow") and got[8][2] is got[9][2] is None
+    # Fixed rules can only block "net", which says nothing about its other pages; nothing is known about "org".
+    assert got[7][2:] == (None, "allow") and got[10][2:] == (None, "allow") and got[8][2] is got[9][2] is None
     assert url_rules.judge_urls(pages.where("false"), url_rules.RULES).count() == 0
 
 
+def test_mined_rules_block_bad_sites_and_no_words_of_fixed_rules(spark):
+    # Made-up sites: "spam" is blocked nearly wherever it could be allowed, "news" only where nothing could be.
+    urls = [f"http://spam.example.com/en/{i}" for i in range(30)] + ["http://spam.example.com/de/1"]
+    urls += [f"http://news.b.net/fr/{i}" for i in range(60)] + ["http://news.b.com/fr/1"]
+    urls += [f"http://shop{i}.example.com/{'en' if i % 2 else 'de'}/1" for i in range(30)]
+    asked = {"http://spam.c.org/it/1": "block", "http://news.b.net/en/1": "allow", "http://x.example.org/en/1": "allow", "http://b.net/de/1": "allow"}
+    pages = spark.createDataFrame(list(enumerate([*urls, *asked])), "page_id long, url string")
+    judged = url_rules.judge_urls(pages, url_rules.RULES).where("rule is null").join(pages, "page_id")
+    assert {r.url: r.verdict for r in judged.collect()} == asked
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scored = quality_classifier.document_quality(spark, folder).where("held_out")
