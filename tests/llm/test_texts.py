@@ -99,6 +99,19 @@ def test_main_text_of_made_up_pages(spark):
     assert got == {1: "Head & more\n\nFirst bold text.\n\nOf.", 2: "", 3: "", 4: ("many plain words " * 20).strip()}
 
 
+def test_main_text_survives_wrappers(spark):
+    # Made-up pages.
+    long = ("many plain words " * 20).strip()
+    pages = {
+        f"<div class='content has-sidebar'><p>{long}</p></div>": long,
+        f"<form id='aspnetForm'><div><ul><li><a href=x>Home</a></li></ul></div><div><p>{long}</p><p>{long}</p></div></form>": f"{long}\n\n{long}",
+        "<article class='post comments-open'><p>text</p></article>": "text",
+        f"<article><p>text</p><div class='comment-list'><p>{long}</p></div><form>{long}</form></article><p>{long}</p>": f"text\n\n{long}",
+    }
+    rows = main_text.extract_text(spark.createDataFrame([(page,) for page in pages], "html string")).collect()
+    assert {r.html: r.text for r in rows} == pages
+
+
 def test_url_rules_and_mined_rules(spark):
     urls = {
         1: "https://Sub.Example.com/en/1?x", 2: "http://www.example.com/en/2", 3: "http://a.com/", 4: "http://b.net/fr/3#y",

@@ -53,7 +53,7 @@ INLINE = frozenset(
     "sub sup time tt u var wbr".split()
 )
 CONTAINERS = frozenset("div section article main nav header footer aside form ul ol table td dialog menu fieldset".split())
-SIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
+SIDE_TAGS = frozenset("nav footer aside dialog menu".split())
 # Words in a class, id or role that name a part beside the text.
 SIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
@@ -61,6 +61,12 @@ SIDE_WORDS = frozenset(
     "popup promo promoted related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+# Words that may stand beside them in one name ("site-footer", "comment-list").  Other words, as in
+# "has-sidebar" or "comments-open", describe a container that is no such part itself.
+PART_WORDS = frozenset(
+    "area bar block bottom box button buttons container entry form group holder icons inner item items link links list "
+    "panel post posts section site slot top unit wrap wrapper".split()
+)
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|svg|iframe|textarea|select|button|object)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*>",
@@ -69,14 +75,25 @@ MARKUP = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
+def names_side_part(attributes: str) -> bool:
+    """Whether a class, id or role as a whole names a part beside the text."""
+    for found in NAMES.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").lower().split():
+            words = {w for w in re.split(r"[\W\d_]+", name) if w}
+            if words & SIDE_WORDS and words <= SIDE_WORDS | PART_WORDS:
+                return True
+    return False
+
+
 def text_blocks(html: str) -> list[tuple[str, list[float]]]:
     """The page's blocks in order: text with single spaces, and features."""
-    blocks: list[tuple[str, int, int, bool, bool, bool]] = []
+    blocks: list[tuple[str, int, int, bool, bool, int, bool]] = []
     parts: list[str] = []
     linked = 0
     in_link = heading = False
-    # Open containers: tag, whether within an article, whether in a side part.
-    open_parts: list[tuple[str, bool, bool]] = [("", False, False)]
+    # Open containers: tag, whether within an article, whether in a side part, number of the form around or 0.
+    open_parts: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    form_words = [0]
 
     def take(raw: str) -> None:
         nonlocal linked
@@ -91,6 +108,7 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
         words = "".join(parts).split()
         if words:
             blocks.append((" ".join(words), len(words), min(linked, len(words)), *open_parts[-1][1:], heading))
+            form_words[open_parts[-1][3]] += len(words)
         parts.clear()
         linked = 0
 
@@ -120,20 +138,25 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
                     del open_parts[n:]
                     break
         else:
-            _, in_article, side = open_parts[-1]
-            names = {w for m in NAMES.finditer(found[4]) for w in re.split(r"[\W_]+", (m[1] or m[2] or m[3] or "").lower())}
-            named = tag in SIDE_TAGS or bool(names & SIDE_WORDS) or (tag == "header" and not in_article)
+            _, in_article, side, form = open_parts[-1]
             article = tag in ("article", "main")
             # An article inside a part that merely wraps the page is no side part.
-            side = named or (side and not (article and not in_article))
-            open_parts.append((tag, in_article or article, side))
+            if article and not in_article:
+                side, form = False, 0
+            if tag == "form" and not form:
+                form = len(form_words)
+                form_words.append(0)
+            side = side or tag in SIDE_TAGS or names_side_part(found[4]) or (tag == "header" and not in_article)
+            open_parts.append((tag, in_article or article, side, form))
     take(html[at:])
     close()
+    # A form with at least half of the page's words wraps the page; a smaller one is a side part.
+    wraps = [2 * n >= sum(form_words) for n in form_words]
     density = [round(100 * n_linked / n) for _, n, n_linked, *_ in blocks]
     words = [0, *(b[1] for b in blocks), 0]
     links = [0, *density, 0]
     return [
-        (b[0], [words[i + 1], links[i + 1], words[i], links[i], words[i + 2], links[i + 2], *map(float, b[3:])])
+        (b[0], [words[i + 1], links[i + 1], words[i], links[i], words[i + 2], links[i + 2], *map(float, (b[3], b[4] or (b[5] > 0 and not wraps[b[5]]), b[6]))])
         for i, b in enumerate(blocks)
     ]
 
