@@ -99,13 +99,18 @@ def test_main_text_of_made_up_pages(spark):
     assert got == {1: "Head & more\n\nFirst bold text.\n\nOf.", 2: "", 3: "", 4: ("many plain words " * 20).strip()}
 
 
-def test_main_text_survives_wrappers(spark):
-    # Made-up pages.
+def test_main_text_survives_wrappers_and_unclosed_elements(spark):
+    # Made-up pages, some with elements left open on purpose.
     long = ("many plain words " * 20).strip()
     pages = {
         f"<div class='content has-sidebar'><p>{long}</p></div>": long,
         f"<form id='aspnetForm'><div><ul><li><a href=x>Home</a></li></ul></div><div><p>{long}</p><p>{long}</p></div></form>": f"{long}\n\n{long}",
         "<article class='post comments-open'><p>text</p></article>": "text",
+        "<article><svg-icon></svg-icon><p>text</p></article>": "text",
+        "<article><title-bar></title-bar><button-group><button>Like</button></button-group><p>text</p></article>": "text",
+        "<article><div><button>Share</div><p>text</p></article>": "text",
+        "<article><p>one <select><option>A<option>B</p><p>two <object><b>x</b></p><noscript><p>no</p></noscript>three</article>": "one\n\ntwo\n\nthree",
+        "<article><svg><title/><svg><text>no</text></svg>no</svg>a<svg/>b</article>": "a b",
         f"<article><p>text</p><div class='comment-list'><p>{long}</p></div><form>{long}</form></article><p>{long}</p>": f"text\n\n{long}",
     }
     rows = main_text.extract_text(spark.createDataFrame([(page,) for page in pages], "html string")).collect()

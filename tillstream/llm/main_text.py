@@ -67,8 +67,10 @@ PART_WORDS = frozenset(
     "area bar block bottom box button buttons container entry form group holder icons inner item items link links list "
     "panel post posts section site slot top unit wrap wrapper".split()
 )
+# Elements whose content is no text of the page.
+SKIPPED = frozenset("noscript template svg iframe select button object".split())
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|title|noscript|template|svg|iframe|textarea|select|button|object)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?!(?:style|title)[^<>]*/>)(script|style|title|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*>",
     re.S | re.I,
 )
@@ -94,10 +96,12 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
     # Open containers: tag, whether within an article, whether in a side part, number of the form around or 0.
     open_parts: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
     form_words = [0]
+    # The skipped element that is open, and the elements open in it.
+    skipped: list[str] = []
 
     def take(raw: str) -> None:
         nonlocal linked
-        if raw:
+        if raw and not skipped:
             text = unescape(raw) if "&" in raw else raw
             parts.append(text)
             if in_link:
@@ -117,6 +121,25 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
         take(html[at : found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
+        if skipped and tag:
+            if not found[2]:
+                if tag in ("button", "select") and tag in skipped:  # they do not nest
+                    del skipped[skipped.index(tag) :]
+                skipped.append(tag)
+                continue
+            if tag in skipped:
+                while skipped.pop() != tag:
+                    pass
+                continue
+            if tag in INLINE or tag in SKIPPED:
+                continue
+            # The block around ends, and with it an element that was never closed.
+            skipped.clear()
+        if tag in SKIPPED:
+            parts.append(" ")
+            if not found[2] and not (tag == "svg" and found[4].endswith("/")):
+                skipped.append(tag)
+            continue
         if tag == "a":
             in_link = not found[2]
         if tag in INLINE:
