@@ -35,11 +35,15 @@ def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Bring sources to their target weights; nothing is read twice, so no copies come back."""
+    """Bring sources to their target weights; nothing is read twice, so no copies come back.
+
+    Documents are told apart by id and text, as ids can be null or repeated.
+    """
+    keyed = docs.withColumn("_key", F.concat_ws(" ", "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)))
     plan = source_mixing.mixing_plan(
-        docs, source_mixing.document_tree(), source_mixing.WEIGHTS, budget_share=0.9, max_epochs=1, seed=17
+        keyed, source_mixing.document_tree(), source_mixing.WEIGHTS, budget_share=0.9, max_epochs=1, seed=17, id_col="_key"
     )
-    return source_mixing.mix(docs, plan)
+    return source_mixing.mix(keyed, plan, "_key").select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,7 +6,9 @@ from collections import defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillstream.llm import duplicate_passages, exact_dedup, jaccard_join
 
 
@@ -81,6 +83,21 @@ def test_repeated_passages_match_all_windows(documents, texts):
     assert got == want
 
 
+def test_null_and_repeated_ids_keep_their_different_texts(spark):
+    # Made-up documents: 20 texts that share no words, with null and repeated ids, and copies of the first.
+    texts = [" ".join(f"t{i}w{k}" for k in range(30)) for i in range(20)]
+    rows = [(None if i % 2 else 7, text) for i, text in enumerate(texts)] + [(None, texts[0]), (3, texts[0]), (3, texts[1] + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns({"lang": F.lit("en"), "source": F.lit("src1")})
+    distinct = corpus_pipeline.distinct_documents(spark, docs, "").cache()
+    assert sorted((r.doc_id or 0, r.text) for r in distinct.collect()) == sorted((i or 0, t) for i, t in rows[:20] + rows[22:])
+    different = corpus_pipeline.different_documents(spark, distinct, "").cache()
+    want = [*rows[:1], *rows[2:20], rows[22]]
+    assert sorted((r.doc_id or 0, r.text) for r in different.collect()) == sorted((i or 0, t) for i, t in want)
+    mixed = corpus_pipeline.mixed_documents(spark, different, "").collect()
+    # A single source fills its budget of nine tenths of the words.
+    assert len(mixed) == len({r.text for r in mixed}) == 18 and {r.doc_id for r in mixed} >= {None, 7}
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.copy_groups, jaccard_join.near_copy_groups, duplicate_passages.without_duplicate_spans,
 ])

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.storage import stored, table
+from tillstream.llm.storage import ROW, stored, table, with_row_keys
 
 BLOCK_CHARS = 65536
 
@@ -92,9 +92,17 @@ def copy_groups(
 
 
 def drop_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents without exact copies: one row per distinct text, all columns as they were."""
-    kept = copy_groups(documents, id_col, text_col).where("kept").select(id_col)
-    return documents.join(kept, id_col, "left_semi").dropDuplicates([id_col])
+    """The documents without exact copies: one row per distinct text, all columns as they were.
+
+    Of equal texts the row with the largest id stays, one without an id only if none has one.
+    Different texts all stay, also if their ids are null or the same.
+    """
+    rows = with_row_keys(documents)
+    identities = text_identities(rows, ROW, text_col).withColumnRenamed("id", ROW)
+    kept = identities.join(rows.select(ROW, F.col(id_col).alias("id")), ROW).groupBy("name").agg(
+        F.max_by(ROW, F.struct("id", ROW)).alias(ROW)
+    )
+    return rows.join(kept.select(ROW), ROW, "left_semi").select(*documents.columns)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

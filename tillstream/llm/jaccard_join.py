@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.components import components
-from tillstream.llm.storage import stored, table
+from tillstream.llm.storage import ROW, stored, table, with_row_keys
 from tillstream.llm.word_hashes import WordHasher, run_hashes
 
 SHINGLE_WORDS = 5
@@ -269,9 +269,17 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The documents with one of each group of near copies, the one with the smallest id."""
-    kept = near_copy_groups(documents, id_col, text_col).where(F.col(id_col) == F.col("component_id"))
-    return documents.join(kept.select(id_col), id_col, "left_semi")
+    """The documents with one of each group of near copies, the one with the smallest id.
+
+    A row without an id stays only if none of its group has one.  Texts that are not
+    alike all stay, also if their ids are null or the same.
+    """
+    rows = with_row_keys(documents)
+    groups = near_copy_groups(rows, ROW, text_col).select(ROW, "component_id")
+    kept = groups.join(rows.select(ROW, F.col(id_col).alias("id")), ROW).groupBy("component_id").agg(
+        F.min_by(ROW, F.struct(F.col("id").isNull(), "id", ROW)).alias(ROW)
+    )
+    return rows.join(kept.select(ROW), ROW, "left_semi").select(*documents.columns)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

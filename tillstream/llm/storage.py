@@ -8,10 +8,12 @@ behind it can go as soon as it is written.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.session import scratch_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+ROW = "_row"
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -27,6 +29,11 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def with_row_keys(frame: DataFrame) -> DataFrame:
+    """The rows with ``_row``, a number that no two share; stored, so that every read gives the same."""
+    return stored(frame.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A Parquet table of the data folder."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
