@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.decode import classify_messages, decode_invoices
 from tillstream.sinks.history import latest_stored_figures, read_parquet_history
+from tillstream.sources.topic import partition_count
 from tillstream.streaming import consumer as SC
 
 TOPIC = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
@@ -55,6 +56,15 @@ def test_boundaries_change_nothing(spark, workdir, case):
     assert _chain(spark, out) == want
 
 
+def test_per_line_histories_need_the_number_of_partitions(spark, workdir):
+    records = _records(spark, [(0, 0, 1.0), (1, 5, 2.0), (1, 6, 3.0)])
+    assert partition_count(records) == 2
+    with pytest.raises(ValueError, match="topic_partitions"):
+        SC.start_metrics_consumer(records, os.path.join(workdir, "out"), os.path.join(workdir, "checkpoint"))
+    with pytest.raises(ValueError, match="topic_partitions"):
+        SC.consume_batch(classify_messages(records), 0, os.path.join(workdir, "out"))
+
+
 def test_text_after_the_message_is_ignored(spark):
     # Made-up message with a second object behind it.
     rows = [(None, b'{"Store":1.50} {"Store":9.9}', "InvoiceTopic", 0, 0, None)]
@@ -67,7 +77,7 @@ def test_histories_go_to_the_given_writer(spark, workdir):
     def write(rows, batch_id):
         stored[batch_id] = rows.where("metric = 'store_revenue'").orderBy("seq").collect()
 
-    SC.consume_batch(classify_messages(_records(spark, [(0, 0, 5.0), (0, 10, -2.0)])), 0, out, write_history=write)
+    SC.consume_batch(classify_messages(_records(spark, [(0, 0, 5.0), (0, 10, -2.0)])), 0, out, topic_partitions=1, write_history=write)
     SC.drain_consumer(spark, out, write_history=write)
     assert {n: [(r.key, r.seq, r.value) for r in rows] for n, rows in stored.items()} == {
         0: [("HN", 1, 5.0)], 1: [("HN", 2, 3.0)],
@@ -77,7 +87,7 @@ def test_histories_go_to_the_given_writer(spark, workdir):
 
 def test_current_figure_after_a_refund(spark, workdir):
     out = os.path.join(workdir, "out")
-    SC.consume_batch(classify_messages(_records(spark, [(0, 0, 5.0), (0, 1, 4.0), (0, 2, -6.0)])), 0, out)
+    SC.consume_batch(classify_messages(_records(spark, [(0, 0, 5.0), (0, 1, 4.0), (0, 2, -6.0)])), 0, out, topic_partitions=1)
     SC.drain_consumer(spark, out)
     figures = {(r.metric, r.key): r.value for r in latest_stored_figures(spark, out).collect()}
     assert figures["store_revenue", "HN"] == figures["product_revenue", "P"] == figures["total_revenue", None] == 3.0

@@ -68,6 +68,11 @@ def topic_records(
     return spark.read.schema(TOPIC_RECORD).parquet(dump_path)
 
 
+def partition_count(records: DataFrame) -> int:
+    """Number of topic partitions that the records of a dump come from."""
+    return records.select("partition").distinct().count()
+
+
 def _watchable(spark: SparkSession, path: str) -> str:
     """A path a file stream can watch.
 
