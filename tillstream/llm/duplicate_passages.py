@@ -1,13 +1,12 @@
-"""Passages that repeat across documents, by relative Lempel-Ziv parsing.
+"""Passages that repeat across documents, found by blocks of words.
 
 Every document is a reference for those with larger ids.  A window of
 ``PASSAGE_WORDS`` words is anchored at its 25-word run with the smallest hash, so
 equal windows have equal anchors wherever they stand.  Neighbouring windows with one
-anchor form a block; the index holds every block of every document.  A document is
-parsed into factors: a block that an earlier document has as a whole continues the
-factor, and only where a factor begins or ends, at a block whose anchor is known
-but whose words differ, are single windows looked up.  Factors are at least a
-window long and are the duplicate spans.
+anchor form a block; the index holds every block of every document.  A block that an
+earlier document has as a whole is a duplicate; only where an anchor is known but the
+words around it differ are single windows looked up.  Each block or window is matched
+on its own, and all that they cover together are the duplicate spans.
 """
 
 from __future__ import annotations
@@ -71,7 +70,7 @@ def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def duplicate_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Parts of factors: ``(id, first, last)``, numbers of windows that a smaller id has too.
+    """Parts of duplicate spans: ``(id, first, last)``, numbers of windows that a smaller id has too.
 
     Ids are unique integers.  Null and short texts have no windows.  Words are
     compared by 64-bit hashes of windows.
@@ -92,7 +91,7 @@ def duplicate_spans(documents: DataFrame, id_col: str = "doc_id", text_col: str
         index.join(sources, ["anchor", "whole"]).select("anchor", "doc_id", "source_id", "first", "last"), "shared-blocks"
     )
     repeated = shared.where("doc_id > source_id").select("doc_id", "first", "last")
-    # Anchors with different blocks around them: a factor may begin or end inside.
+    # Anchors with different blocks around them: a duplicate span may begin or end inside.
     edges = blocks.groupBy("anchor").count().where("count > 1").select("anchor")
     first_seen = blocks.where("n = 1").select("anchor", "source.*").unionByName(
         shared.where("doc_id = source_id").drop("source_id")
