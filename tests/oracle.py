@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "invoice_messages", "store_transactions", "source_files", "revenue_history",
-    "quantity_history", "product_revenue_history", "store_revenue_history",
+    "quantity_history", "product_revenue_history", "store_revenue_history", "metric_updates",
 )
 
 

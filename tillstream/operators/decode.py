@@ -117,13 +117,13 @@ def _text_field(field: Column, name: str) -> Column:
     )
 
 
-def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFrame:
+def classify_messages(messages: DataFrame, accept_branch: bool = True, carry: tuple[str, ...] = ()) -> DataFrame:
     """Decode every message and name its outcome.
 
     ``messages`` has ``value`` (binary or string) and the record position
     ``partition, offset, timestamp``.  The result has the payload text, the
     typed line columns (meaningful when accepted) and ``outcome``, one of
-    :data:`OUTCOMES`.
+    :data:`OUTCOMES`, and the columns of ``messages`` that ``carry`` names.
     """
     payload = F.col("value").cast("string")
     allowed = [name for name in MESSAGE_FIELDS if accept_branch or name != "Branch"]
@@ -132,7 +132,7 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFr
         payload.alias("payload"),
         F.json_object_keys(payload).alias("_keys"),
         F.from_json(payload, _PARSED_SCHEMA, _STRICT_JSON).alias("_p"),
-        *[F.col(c) for c in POSITION_COLUMNS],
+        *[F.col(c) for c in (*POSITION_COLUMNS, *carry)],
     )
     p = {name: F.col("_p")[name] for name in MESSAGE_FIELDS}
 
@@ -199,6 +199,7 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True) -> DataFr
         quantity.alias("quantity"),
         *POSITION_COLUMNS,
         outcome.alias("outcome"),
+        *carry,
     )
     # Pass every row through a one-row generator: later filters and
     # aggregations then read the decoded columns instead of having the parse

@@ -1,8 +1,8 @@
 """Batch jobs over a folder of the invoice data's Parquet tables.
 
 Each job takes ``(spark, root)`` -- ``root`` holds ``invoice_messages``,
-``store_transactions``, ``source_files`` and the four history tables -- and
-returns a DataFrame.  Jobs that write (histories, feed, topic) write under a
+``store_transactions``, ``source_files``, ``metric_updates`` and the four history
+tables -- and returns a DataFrame.  Jobs that write (histories, feed, topic) write under a
 fresh folder of the session's shared checkpoint root and return what they
 read back.
 """
@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import session
-from tillstream.operators import decode, derive, encode, flatten, history, metrics, sales_reports
+from tillstream.operators import decode, derive, encode, flatten, forecast, history, metrics, repeats, sales_reports
+from tillstream.operators.running import bucket_count, materialized
 from tillstream.plans import consumer
 from tillstream.sinks import history as history_sink
 from tillstream.sinks import topic as topic_sink
@@ -107,6 +108,18 @@ def product_units_by_store(spark: SparkSession, root: str) -> DataFrame:
     return sales_reports.product_units_by_store(accepted_lines(spark, root))
 
 
+def duplicate_record_report(spark: SparkSession, root: str, window_seconds: float = repeats.WINDOW_SECONDS) -> DataFrame:
+    """Per producer: records repeated on the topic and the revenue they add."""
+    return repeats.duplicate_record_report(
+        topic_records(spark, dump_path=table_path(root, "invoice_messages")), window_seconds
+    )
+
+
+def store_demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Units of each product that each store will sell in the next 28 days, with a backtest."""
+    return forecast.store_demand_forecast(materialized(forecast.daily_units(accepted_lines(spark, root)), "daily-units"))
+
+
 def late_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Lines per store that arrive long after their sale; the late lines form a table of their own.
 
@@ -196,9 +209,7 @@ def write_metric_history(spark: SparkSession, root: str) -> DataFrame:
     The rows are delivered as one batch (id 0) and the batch is written twice
     to show that a replay adds nothing; the tables are read back.
     """
-    rows = consumer.metric_history(
-        accepted_lines(spark, root), buckets=arrival_buckets(spark, root, rows_per_record=4)
-    ).select("metric", "key", "seq", "value")
+    rows = metric_updates(spark, root)
     output = session.scratch_dir(spark, "history")
     staged = f"{output}/_batch_rows"
     rows.write.parquet(staged)
@@ -209,9 +220,10 @@ def write_metric_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metric_updates(spark: SparkSession, root: str) -> DataFrame:
-    """History rows ``metric, key, seq, value`` of the whole topic."""
+    """History rows ``metric, key, seq, value`` of the whole topic, decoded once."""
+    lines = accepted_lines(spark, root).select("product_id", "store", "total_price", "quantity", *consumer.ARRIVAL_ORDER)
     return consumer.metric_history(
-        accepted_lines(spark, root), buckets=arrival_buckets(spark, root, rows_per_record=4)
+        materialized(lines, "history-lines"), buckets=arrival_buckets(spark, root, rows_per_record=4)
     ).select("metric", "key", "seq", "value")
 
 
@@ -345,28 +357,9 @@ def chain_totals_timeline(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_replay_cleanup(spark: SparkSession, root: str) -> DataFrame:
-    """The four histories without replayed rows: ``metric, key, seq, value, timestamp``.
-
-    The tables are stacked into one (metric, key) keyed history, so one
-    cleanup pass serves all four.
-    """
-    specs = [
-        ("total_revenue", "revenue_history", None, "total_revenue"),
-        ("total_quantity", "quantity_history", None, "total_quantity"),
-        ("product_revenue", "product_revenue_history", "product_id", "total_revenue"),
-        ("store_revenue", "store_revenue_history", "store_name", "total_revenue"),
-    ]
-    parts = [
-        read_table(spark, root, table).select(
-            F.lit(metric).alias("metric"),
-            (F.col(key) if key else F.lit(None).cast("string")).alias("key"),
-            F.col(value).cast("double").alias("value"),
-            "timestamp",
-        )
-        for metric, table, key, value in specs
-    ]
-    stacked = parts[0]
-    for part in parts[1:]:
-        stacked = stacked.unionByName(part)
-    cleaned = history.drop_replayed_rows(stacked, ["metric", "key"], "value")
-    return cleaned.select("metric", "key", "seq", "value", "timestamp")
+    """The metric histories without the updates that restarts replayed, written as one table per metric."""
+    updates = read_table(spark, root, "metric_updates")
+    output = session.scratch_dir(spark, "clean-history")
+    cleaned = history.without_replays(updates, bucket_count(updates.count(), spark))
+    cleaned.write.partitionBy("metric").parquet(output)
+    return spark.read.schema(cleaned.schema).parquet(output).select(*cleaned.columns)
