@@ -27,19 +27,23 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.cumprod(out, dtype="u8")
 
 
-def _mixed(codes: np.ndarray) -> np.ndarray:
+def mixed(codes: np.ndarray) -> np.ndarray:
     codes = (codes ^ (codes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return codes ^ (codes >> np.uint64(29))
 
 
 class WordHasher:
-    """Hashes the words of texts; ``lower`` makes A-Z equal to a-z."""
+    """Hashes the words of texts; ``lower`` makes A-Z equal to a-z.
 
-    def __init__(self, lower: bool = False):
-        self.codes = LOWER_CODES if lower else BYTE_CODES
+    The bytes in ``separators`` part words too, beside white space.
+    """
+
+    def __init__(self, lower: bool = False, separators: bytes = b""):
+        self.codes = (LOWER_CODES if lower else BYTE_CODES).copy()
+        self.codes[list(separators)] = 0
         self.up, self.down = _powers(_BASE, BLOCK_BYTES), _powers(_INVERSE, BLOCK_BYTES)
 
-    def _block(self, block: bytes) -> tuple[np.ndarray, np.ndarray]:
+    def block(self, block: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Start offsets and hashes of a block's words."""
         values = self.codes[np.frombuffer(block, "u1")]
         inside = values != 0
@@ -49,7 +53,7 @@ class WordHasher:
         if len(values) > len(self.up):
             self.up, self.down = _powers(_BASE, len(values)), _powers(_INVERSE, len(values))
         sums = np.add.reduceat(values * self.up[: len(values)], starts)
-        return starts, _mixed(sums * self.down[starts])
+        return starts, mixed(sums * self.down[starts])
 
     def __call__(self, texts: Iterable[bytes]) -> Iterator[np.ndarray]:
         """The word hashes of each text, in order."""
@@ -60,7 +64,7 @@ class WordHasher:
                 yield from self._together(held)
                 held, size = [], 0
             if len(text) > BLOCK_BYTES:
-                yield np.concatenate([self._block(piece)[1] for piece in _pieces(text)])
+                yield np.concatenate([self.block(piece)[1] for piece in pieces(text)])
             else:
                 held.append(text)
                 size += len(text) + 1
@@ -68,12 +72,12 @@ class WordHasher:
             yield from self._together(held)
 
     def _together(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        starts, hashes = self._block(b" ".join(texts))
+        starts, hashes = self.block(b" ".join(texts))
         ends = np.cumsum([len(text) + 1 for text in texts])
         yield from np.split(hashes, np.searchsorted(starts, ends[:-1]))
 
 
-def _pieces(text: bytes) -> Iterator[bytes]:
+def pieces(text: bytes) -> Iterator[bytes]:
     """Cut a long text at white space into pieces of at least a block each."""
     at = 0
     while at < len(text):
@@ -91,4 +95,4 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     # Prefix sums of word hashes times powers give any run in constant time.
     sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(words * _powers(_BASE, len(words)), dtype="u8")])
     runs = (sums[length:] - sums[:-length]) * _powers(_INVERSE, len(words))[: len(words) - length + 1]
-    return _mixed(runs + np.uint64(length))
+    return mixed(runs + np.uint64(length))
