@@ -44,10 +44,8 @@ def rows(texts):
     return found + [("en", text) for text in texts.values()]
 
 
-@pytest.mark.parametrize("shared", [C.SHARED_GRAMS, 0])
 @pytest.mark.parametrize("chunk", [C.CHUNK_BYTES, 500])
-def test_phrases_match_brute_force(spark, rows, monkeypatch, shared, chunk):
-    monkeypatch.setattr(C, "SHARED_GRAMS", shared)
+def test_phrases_match_brute_force(spark, rows, monkeypatch, chunk):
     monkeypatch.setattr(C, "PART_BYTES", 100_000)
     frame = spark.createDataFrame([(*row, "x") for row in rows], "lang string, text string, gram string").repartition(3)
     for min_count, top in ((10, 2000), (2, 7)):

@@ -27,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.llm.memory import give_back
 from tillstream.llm.storage import table
 
 # The vocabulary's split pattern, with white space spelled out as the Unicode
@@ -37,7 +38,9 @@ SPLIT_PATTERN = (
 )
 
 # Pre-tokens numbered together; bounds the memory of a task that puts texts together.
-CHUNK_WORDS = 2_500_000
+CHUNK_WORDS = 1_200_000
+# Text whose distinct pre-tokens one task encodes; a part holds about a fifth of it.
+PART_BYTES = 32_000_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -94,8 +97,10 @@ def _number_words(
         if n_words >= chunk_words:
             yield numbered(chunk, held)
             held, n_words, chunk = [], 0, chunk + 1
+            give_back()
     if held:
         yield numbered(chunk, held)
+    give_back()
 
 
 def encode(
@@ -116,7 +121,7 @@ def encode(
     spark = documents.sparkSession
     vocabulary = spark.sparkContext.broadcast(ranks)
     id_type = documents.schema[id_col].dataType.simpleString()
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_parts = 1 + (documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0) // PART_BYTES
 
     def encode_words(part: pa.Table) -> pa.Table:
         # The pattern takes the whole word: it has been split off already.
@@ -133,6 +138,7 @@ def encode(
             tokens = [known[word] for word in words]
             sizes = np.fromiter(map(len, tokens), "i4", len(tokens))
             encoded.append(_pack(check, numbers, sizes, np.fromiter(chain.from_iterable(tokens), "<u4", sizes.sum())))
+        give_back()
         return pa.table({
             "chunk": part["chunk"], "texts": pa.array([False] * len(encoded)), "packed": pa.array(encoded, pa.binary()),
         })
@@ -149,6 +155,7 @@ def encode(
             numbers, each, flat = (np.concatenate(parts) for parts in list(zip(*words, strict=True))[1:])
             sizes, starts = np.empty(len(numbers), "i8"), np.empty(len(numbers), "i8")
             sizes[numbers], starts[numbers] = each, np.cumsum(each) - each
+        give_back()
         texts, at = [], 0
         for length in lengths.to_pylist():
             if not length:

@@ -8,7 +8,9 @@ and piece ends.  A pair whose flow mostly goes through one edge is compacted
 into that edge: the longer phrase stands for it.
 
 Grams are counted per chunk of text first and shuffled as 64-bit hashes, packed
-by range.  The texts are read a second time for the wording of frequent grams.
+by range.  Hashes do not tell what a gram consists of, so the texts are read again,
+once for the parts of frequent grams and once for the wording of the best.  A
+bitmap of fixed size leaves most other grams out there; a join removes the rest.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstream.llm.memory import give_back
 from tillstream.llm.storage import stored, table
 from tillstream.llm.word_hashes import WordHasher, mixed, pieces
 
@@ -31,11 +34,12 @@ MIN_COUNT = 10
 # A phrase goes if a longer one accounts for this share of its occurrences.
 COVERED_PERCENT = 50
 TOP_PHRASES = 2000
-CHUNK_BYTES = 6_000_000
-PART_BYTES = 12_000_000
-# Up to this many frequent grams are sent to all tasks, which then only name these; 8 bytes each.
-SHARED_GRAMS = 4_000_000
+CHUNK_BYTES = 3_000_000
+PART_BYTES = 6_000_000
+# Bits of the map that tells which grams are wanted, 8 MB; cut into slices by the hash's first byte.
+MAP_BITS = 26
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _is_end = np.zeros(256, bool)
 _is_end[list(PIECE_ENDS)] = True
 
@@ -62,6 +66,7 @@ def _followed(grams: np.ndarray, words: np.ndarray, piece: np.ndarray, by: int)
 
 def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[Grams]:
     hasher = WordHasher(lower=True, separators=PIECE_ENDS)
+    in_word = hasher.codes != 0
 
     def grams(texts: list[bytes], langs: list[str]) -> Grams:
         text = b"\n".join(texts)
@@ -73,7 +78,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[Gra
             offset += len(part)
         starts, words = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, "i8"), np.empty(0, "u8"))
         letters = np.frombuffer(text, "u1")
-        inside = np.concatenate([hasher.codes[letters] != 0, [False]])
+        inside = np.concatenate([in_word[letters], [False]])
         ends = np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
         piece = np.cumsum(_is_end[letters], dtype="i4")[starts]
         of_text = np.searchsorted(np.cumsum([len(t) + 1 for t in texts]), starts, side="right")
@@ -91,8 +96,10 @@ def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[Gra
             if size >= chunk_bytes:
                 yield grams(texts, langs)
                 texts, langs, size = [], [], 0
+                give_back()
     if texts:
         yield grams(texts, langs)
+    give_back()
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,49 +139,67 @@ def _frequent(min_count: int):
         keys = np.frombuffer(b"".join(part.grams), "u8")
         grams, counts = _summed(keys, np.frombuffer(b"".join(part.counts), "i4").astype("i8"))
         often = counts >= min_count
+        give_back()
         return pd.DataFrame({"gram": grams[often].view("i8"), "n": counts[often]})
 
     return add_up
 
 
-def _worded(wanted, chunk_bytes: int):
-    """Wording of the pairs and triples among the ``wanted`` grams, each once per task; of all without such a list."""
+def _bits(grams: np.ndarray) -> np.ndarray:
+    return (grams.view("u8") >> np.uint64(64 - MAP_BITS)).astype("i8")
+
+
+def _wanted(grams: DataFrame):
+    """A shared bitmap of ``grams``, by the first bits of their hashes."""
+
+    def in_slice(rows: pd.DataFrame) -> pd.DataFrame:
+        marked = np.zeros(1 << (MAP_BITS - 8), bool)
+        marked[_bits(rows.gram.to_numpy("i8")) & (len(marked) - 1)] = True
+        return pd.DataFrame({"slice": rows.slice[:1], "bits": [np.packbits(marked).tobytes()]})
+
+    sliced = grams.select("gram", F.shiftrightunsigned("gram", 56).cast("int").alias("slice"))
+    bitmap = np.zeros((256, 1 << (MAP_BITS - 11)), "u1")
+    for row in sliced.groupBy("slice").applyInPandas(in_slice, "slice int, bits binary").toLocalIterator():
+        bitmap[row.slice] = np.frombuffer(row.bits, "u1")
+    return grams.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+
+def _places(chunk: Grams, bitmap: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For pairs and triples: the size, the distinct grams that may be wanted and a place of each."""
+    for size in (2, 3):
+        grams = chunk.grams[size - 1]
+        at = _bits(grams)
+        place = np.flatnonzero((grams != 0) & ((bitmap[at >> 3] << (at & 7) & 128) != 0))
+        found, first = np.unique(grams[place], return_index=True)
+        yield size, found.view("i8"), place[first]
+
 
-    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = None if wanted is None else wanted.value
-        named = None if wanted is None else np.zeros(len(known), bool)
-        lower = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+def _cut_up(wanted, chunk_bytes: int):
+    """Hashes of the language and of the left and right part of each cut of the wanted grams; a pair has one cut."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in _chunks(batches, chunk_bytes):
+            one, two, _ = (g.view("i8") for g in chunk.grams)
+            for size, grams, at in _places(chunk, wanted.value):
+                none = pa.nulls(len(at), pa.int64())
+                parts = (one[at], two[at + 1], two[at], one[at + 2]) if size == 3 else (one[at], one[at + 1], none, none)
+                yield pa.record_batch(dict(zip(("gram", "n", "l1", "r1", "l2", "r2"), (grams, chunk.lang.view("i8")[at], *parts), strict=True)))
+
+    return cut
+
+
+def _worded(wanted, chunk_bytes: int):
+    def word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_bytes):
-            one, two, three = (g.view("i8") for g in chunk.grams)
-            for size, grams in ((2, two), (3, three)):
-                found, place = np.unique(grams, return_index=True)
-                place = place[found != 0]
-                if known is not None and len(known):
-                    at = np.minimum(np.searchsorted(known, grams[place]), len(known) - 1)
-                    new = (known[at] == grams[place]) & ~named[at]
-                    named[at[new]] = True
-                    place = place[new]
-                elif known is not None:
-                    place = place[:0]
+            for size, grams, at in _places(chunk, wanted.value):
                 words = [
-                    b" ".join(chunk.text[chunk.starts[i] : chunk.ends[i]] for i in range(p, p + size)).translate(lower).decode()
-                    for p in place.tolist()
+                    b" ".join(chunk.text[chunk.starts[i] : chunk.ends[i]] for i in range(p, p + size)).translate(_LOWER).decode()
+                    for p in at.tolist()
                 ]
-                # The language, then the left and right part of each cut; a pair has one cut.
-                lang = chunk.lang[place]
-                cuts = (one[place], two[place + 1], two[place], one[place + 2]) if size == 3 else (one[place], one[place + 1])
-                parts = np.stack([lang.view("i8"), *cuts], axis=1)
-                kind = pa.list_(pa.int64())
-                nodes = np.stack([two[place], two[place + 1]], axis=1) if size == 3 else np.empty((len(place), 0), "i8")
-                for a in range(0, len(place), 50_000):
-                    b = slice(a, a + 50_000)
-                    yield pa.record_batch({
-                        "gram": grams[place][b], "lang": pa.array([chunk.langs[x] for x in lang[b].tolist()], pa.string()),
-                        "phrase": pa.array(words[b], pa.string()), "parts": pa.array(parts[b].tolist(), kind),
-                        "nodes": pa.array(nodes[b].tolist(), kind),
-                    })
-
-    return name
+                langs = [chunk.langs[x] for x in chunk.lang[at].tolist()]
+                yield pa.record_batch({"gram": grams, "lang": pa.array(langs, pa.string()), "phrase": pa.array(words, pa.string())})
+
+    return word
 
 
 def cut_score(a: Column, left: Column, right: Column) -> Column:
@@ -206,31 +231,35 @@ def collocations(
         .groupBy("part").applyInPandas(_frequent(min_count), "gram long, n long"),
         "frequent-grams",
     )
-    wanted = None
-    if frequent.count() <= SHARED_GRAMS:
-        wanted = spark.sparkContext.broadcast(np.sort(frequent.select("gram").toPandas()["gram"].to_numpy("i8")))
-    worded = texts.mapInArrow(_worded(wanted, chunk_bytes), "gram long, lang string, phrase string, parts array<long>, nodes array<long>")
-    one_each = worded.groupBy("gram").agg(F.min(F.struct("lang", "phrase", "parts", "nodes")).alias("found"))
-    phrases = stored(one_each.join(frequent, "gram").select("gram", F.col("n").alias("a"), "found.*"), "frequent-phrases")
-    # Counts of the parts, by their place in the list: the language, left and right of the first cut, of the second.
-    listed = phrases.select("gram", F.posexplode("parts").alias("place", "part"))
+    parts = ("n", "l1", "r1", "l2", "r2")
+    cut = texts.mapInArrow(
+        _cut_up(_wanted(frequent), chunk_bytes), "gram long, n long, l1 long, r1 long, l2 long, r2 long"
+    ).groupBy("gram").agg(*(F.first(part).alias(part) for part in parts))
+    phrases = stored(cut.join(frequent.select("gram", F.col("n").alias("a")), "gram"), "frequent-phrases")
+    listed = phrases.select("gram", F.posexplode(F.array(*parts)).alias("place", "part")).where("part is not null")
     counted = listed.join(frequent.withColumnRenamed("gram", "part"), "part").groupBy("gram").agg(
-        *(F.max(F.when(F.col("place") == place, F.col("n"))).alias(name) for place, name in enumerate(("n", "l1", "r1", "l2", "r2")))
+        *(F.max(F.when(F.col("place") == place, F.col("n"))).alias(part) for place, part in enumerate(parts))
     )
-    # A pair whose flow goes mostly through one edge is part of that edge.
-    through = phrases.select(F.explode("nodes").alias("gram"), "a").groupBy("gram").agg(F.max("a").alias("most"))
+    # A pair whose flow goes mostly through one edge is part of that edge, the triple from node l2 to node r1.
+    edges = phrases.where("l2 is not null").select(F.explode(F.array("l2", "r1")).alias("gram"), "a")
+    through = edges.groupBy("gram").agg(F.max("a").alias("most"))
     own = 100 * F.coalesce("most", F.lit(0)) < COVERED_PERCENT * F.col("a")
-    scored = phrases.join(through, "gram", "left").where(own).join(counted, "gram").select(
-        "lang", "phrase", "a", "n", "l1", "r1", "l2", "r2",
-        cut_score(F.col("a"), F.col("l1"), F.col("r1")).alias("first"), cut_score(F.col("a"), F.col("l2"), F.col("r2")).alias("second"),
-    )
-    weaker = F.coalesce(F.col("second") < F.col("first"), F.lit(False))
-    cut = scored.select(
-        "lang", "phrase", "a", F.when(weaker, F.col("l2")).otherwise(F.col("l1")).alias("l"),
-        F.when(weaker, F.col("r2")).otherwise(F.col("r1")).alias("r"), "n", F.least("first", "second").alias("score"),
+    scored = phrases.join(through, "gram", "left").where(own).select("gram", F.col("n").alias("lang_gram"), "a").join(counted, "gram")
+    first, second = (cut_score(F.col("a"), F.col(f"l{k}"), F.col(f"r{k}")) for k in (1, 2))
+    weaker = F.coalesce(second < first, F.lit(False))
+    of_lang = Window.partitionBy("lang_gram").orderBy(F.desc("score"), F.desc("a"))
+    # Ties are told apart by their wording, so all phrases tied with the last place stay until then.
+    best = stored(
+        scored.select(
+            "gram", "lang_gram", "a", F.when(weaker, F.col("l2")).otherwise(F.col("l1")).alias("l"),
+            F.when(weaker, F.col("r2")).otherwise(F.col("r1")).alias("r"), "n", F.least(first, second).alias("score"),
+        ).withColumn("place", F.rank().over(of_lang)).where(F.col("place") <= top),
+        "best-phrases",
     )
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return cut.withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= top).select(
+    worded = texts.mapInArrow(_worded(_wanted(best), chunk_bytes), "gram long, lang string, phrase string")
+    named = best.join(worded.join(best.select("gram"), "gram", "left_semi").distinct(), "gram")
+    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
+    return named.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top).select(
         "lang", "rank", "phrase", "a", "l", "r", "n", "score"
     )
 

@@ -26,13 +26,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.components import components
+from tillstream.llm.memory import give_back
 from tillstream.llm.storage import ROW, stored, table, with_row_keys
 from tillstream.llm.word_hashes import WordHasher, run_hashes
 
 SHINGLE_WORDS = 5
 LIKE_PERCENT = 75
-# Shingles that one task compares at a time.
+# Shingles of a part, which one task compares in as many bands as follow, and shingles sent together.
 PART_SHINGLES = 8_000_000
+BANDS = 8
+CHUNK_SHINGLES = 1_000_000
 
 
 def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
@@ -122,11 +125,13 @@ def _packed(n_parts: int):
                     owners.append(doc_id)
                     windows.append(hashes[: _window(len(hashes))].copy())
                     held += len(windows[-1])
-            if held > PART_SHINGLES // 4:
+            if held > CHUNK_SHINGLES:
                 yield from chunk(owners, windows)
                 owners, windows, held = [], [], 0
+                give_back()
         if owners:
             yield from chunk(owners, windows)
+        give_back()
 
     return pack
 
@@ -136,20 +141,24 @@ def _count_shared(part: pd.DataFrame) -> pd.DataFrame:
     known = part.hashes.isna()
     found = [pd.DataFrame({"doc_id": np.frombuffer(o, "i8"), "shared": np.frombuffer(n, "i4").astype("i8")})
              for o, n in zip(part.owners[known], part.lengths[known], strict=True)]
-    if not known.all():
-        rows = part[~known]
-        hashes = np.concatenate([np.frombuffer(h, "u8") for h in rows.hashes])
-        owner = np.concatenate([
-            np.repeat(np.frombuffer(o, "i8"), np.frombuffer(n, "i4")) for o, n in zip(rows.owners, rows.lengths, strict=True)
-        ])
+    rows = part[~known]
+    sent = [
+        (np.frombuffer(h, "u8"), np.frombuffer(o, "i8"), np.frombuffer(n, "i4"))
+        for h, o, n in zip(rows.hashes, rows.owners, rows.lengths, strict=True)
+    ]
+    for band in range(BANDS if sent else 0):
+        inside = [(hashes & np.uint64(BANDS - 1)) == band for hashes, _, _ in sent]
+        hashes = np.concatenate([h[i] for (h, _, _), i in zip(sent, inside, strict=True)])
+        owner = np.concatenate([np.repeat(o, n)[i] for (_, o, n), i in zip(sent, inside, strict=True)])
         order = np.argsort(hashes, kind="stable")
         same = hashes[order][1:] == hashes[order][:-1]
         shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
         # A shingle without an owner was shared within its chunk already.
-        owners = owner[order[shared]]
+        owners = owner[order[shared[: len(order)]]]
         doc_id, counts = np.unique(owners[owners >= 0], return_counts=True)
         found.append(pd.DataFrame({"doc_id": doc_id, "shared": counts}))
-    return pd.concat(found)
+    give_back()
+    return pd.concat(found).groupby("doc_id", as_index=False).sum()
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
