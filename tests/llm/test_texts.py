@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 import tiktoken
@@ -143,6 +144,22 @@ def test_mined_rules_block_bad_sites_and_no_words_of_fixed_rules(spark):
     assert {r.url: r.verdict for r in judged.collect()} == asked
 
 
+def test_long_urls_do_not_multiply_rules(spark):
+    # Made-up URLs: one with 40 path words, which the fixed rules block, among few others.
+    long = "http://a.net/fr/" + "/".join(f"word{i}" for i in range(40))
+    urls = [long, "http://a.com/x", "http://b.com/y", "http://c.org/" + "/".join(f"word{i}" for i in range(40)), None]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    assert {r.page_id: r.verdict for r in url_rules.judge_urls(pages, url_rules.RULES).collect()}[3] == "allow"
+
+
+@pytest.mark.parametrize("piece", ["<div></section>", "<b>x</i>", "<a x", "<svg><g></b></p>", "<div><svg></b>", "x</div>", "<a '", "<form>"])
+def test_time_grows_with_the_page_and_not_faster(piece):
+    html = piece * (2_000_000 // len(piece))
+    start = time.perf_counter()
+    main_text.text_blocks(html)
+    assert time.perf_counter() - start < 20
+
+
 def test_quality_on_held_out_labels(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     scored = quality_classifier.document_quality(spark, folder).where("held_out")

@@ -10,6 +10,7 @@ drops it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterable
 from html import unescape
 
@@ -71,7 +72,7 @@ PART_WORDS = frozenset(
 SKIPPED = frozenset("noscript template svg iframe select button object".split())
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?!(?:style|title)[^<>]*/>)(script|style|title|textarea)(?=[\s/>]).*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-zA-Z][^>]*>",
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-zA-Z][^<>]*>",
     re.S | re.I,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -87,6 +88,28 @@ def names_side_part(attributes: str) -> bool:
     return False
 
 
+class OpenElements:
+    """A stack of open elements, each a tuple that starts with the tag; a stray end tag costs no search."""
+
+    def __init__(self, *first: tuple):
+        self.stack = list(first)
+        self.tags = Counter(element[0] for element in first)
+
+    def open(self, *element) -> None:
+        self.stack.append(element)
+        self.tags[element[0]] += 1
+
+    def close(self, tag: str) -> bool:
+        """End the innermost element of this tag and all within it; false if none is open."""
+        if not self.tags[tag]:
+            return False
+        closed = None
+        while closed != tag:
+            closed = self.stack.pop()[0]
+            self.tags[closed] -= 1
+        return True
+
+
 def text_blocks(html: str) -> list[tuple[str, list[float]]]:
     """The page's blocks in order: text with single spaces, and features."""
     blocks: list[tuple[str, int, int, bool, bool, int, bool]] = []
@@ -94,14 +117,14 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
     linked = 0
     in_link = heading = False
     # Open containers: tag, whether within an article, whether in a side part, number of the form around or 0.
-    open_parts: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]
+    open_parts = OpenElements(("", False, False, 0))
     form_words = [0]
     # The skipped element that is open, and the elements open in it.
-    skipped: list[str] = []
+    skipped = OpenElements()
 
     def take(raw: str) -> None:
         nonlocal linked
-        if raw and not skipped:
+        if raw and not skipped.stack:
             text = unescape(raw) if "&" in raw else raw
             parts.append(text)
             if in_link:
@@ -111,8 +134,8 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
         nonlocal linked
         words = "".join(parts).split()
         if words:
-            blocks.append((" ".join(words), len(words), min(linked, len(words)), *open_parts[-1][1:], heading))
-            form_words[open_parts[-1][3]] += len(words)
+            blocks.append((" ".join(words), len(words), min(linked, len(words)), *open_parts.stack[-1][1:], heading))
+            form_words[open_parts.stack[-1][3]] += len(words)
         parts.clear()
         linked = 0
 
@@ -121,24 +144,20 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
         take(html[at : found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
-        if skipped and tag:
+        if skipped.stack and tag:
             if not found[2]:
-                if tag in ("button", "select") and tag in skipped:  # they do not nest
-                    del skipped[skipped.index(tag) :]
-                skipped.append(tag)
-                continue
-            if tag in skipped:
-                while skipped.pop() != tag:
-                    pass
+                if tag in ("button", "select"):  # they do not nest
+                    skipped.close(tag)
+                skipped.open(tag)
                 continue
-            if tag in INLINE or tag in SKIPPED:
+            if skipped.close(tag) or tag in INLINE or tag in SKIPPED:
                 continue
             # The block around ends, and with it an element that was never closed.
-            skipped.clear()
+            skipped = OpenElements()
         if tag in SKIPPED:
             parts.append(" ")
             if not found[2] and not (tag == "svg" and found[4].endswith("/")):
-                skipped.append(tag)
+                skipped.open(tag)
             continue
         if tag == "a":
             in_link = not found[2]
@@ -156,12 +175,9 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
         if tag not in CONTAINERS:
             continue
         if found[2]:
-            for n in range(len(open_parts) - 1, 0, -1):
-                if open_parts[n][0] == tag:
-                    del open_parts[n:]
-                    break
+            open_parts.close(tag)
         else:
-            _, in_article, side, form = open_parts[-1]
+            _, in_article, side, form = open_parts.stack[-1]
             article = tag in ("article", "main")
             # An article inside a part that merely wraps the page is no side part.
             if article and not in_article:
@@ -170,7 +186,7 @@ def text_blocks(html: str) -> list[tuple[str, list[float]]]:
                 form = len(form_words)
                 form_words.append(0)
             side = side or tag in SIDE_TAGS or names_side_part(found[4]) or (tag == "header" and not in_article)
-            open_parts.append((tag, in_article or article, side, form))
+            open_parts.open(tag, in_article or article, side, form)
     take(html[at:])
     close()
     # A form with at least half of the page's words wraps the page; a smaller one is a side part.
