@@ -110,6 +110,16 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts
 
 
+def _packed(keys: np.ndarray) -> bytes:
+    """Rising keys as the bytes of their steps, all first bytes together; high bytes are zero, which compresses."""
+    return np.diff(keys, prepend=np.uint64(0)).view("u1").reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, "u1").reshape(8, -1).T).view("u8").ravel()
+    return np.cumsum(steps, dtype="u8")
+
+
 def _counted(n_parts: int, chunk_bytes: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in _chunks(batches, chunk_bytes):
@@ -121,14 +131,15 @@ def _counted(n_parts: int, chunk_bytes: int):
             for grams in (two[place], three[place]):
                 flows.append(_summed(grams[grams != 0], weight[grams != 0]))
             keys, counts = (np.concatenate(x) for x in zip(*flows, strict=True))
+            order = np.argsort(keys)
+            keys, counts = keys[order], counts[order].astype("i4")
             part = ((keys >> np.uint64(32)) * np.uint64(n_parts) >> np.uint64(32)).astype("i4")
-            order = np.argsort(part, kind="stable")
-            edges = np.searchsorted(part[order], np.arange(n_parts + 1))
+            edges = np.searchsorted(part, np.arange(n_parts + 1))
             filled = np.flatnonzero(np.diff(edges))
-            rows = [order[edges[n] : edges[n + 1]] for n in filled]
+            rows = [slice(edges[n], edges[n + 1]) for n in filled]
             yield pa.record_batch({
-                "part": pa.array(filled.astype("i4")), "grams": pa.array([keys[r].tobytes() for r in rows], pa.binary()),
-                "counts": pa.array([counts[r].astype("i4").tobytes() for r in rows], pa.binary()),
+                "part": pa.array(filled.astype("i4")), "grams": pa.array([_packed(keys[r]) for r in rows], pa.binary()),
+                "counts": pa.array([counts[r].tobytes() for r in rows], pa.binary()),
             })
 
     return count
@@ -136,7 +147,7 @@ def _counted(n_parts: int, chunk_bytes: int):
 
 def _frequent(min_count: int):
     def add_up(part: pd.DataFrame) -> pd.DataFrame:
-        keys = np.frombuffer(b"".join(part.grams), "u8")
+        keys = np.concatenate([_unpacked(grams) for grams in part.grams])
         grams, counts = _summed(keys, np.frombuffer(b"".join(part.counts), "i4").astype("i8"))
         often = counts >= min_count
         give_back()
