@@ -98,6 +98,21 @@ def test_null_and_repeated_ids_keep_their_different_texts(spark):
     assert len(mixed) == len({r.text for r in mixed}) == 18 and {r.doc_id for r in mixed} >= {None, 7}
 
 
+def test_stages_leave_clashing_columns_alone(spark, documents):
+    names = ("row", "_row", "id", "at", "key", "epochs", "name", "component_id", "copies")
+    docs = documents.withColumns({name: F.lit(f"own {name}") for name in names})
+    for stage in (corpus_pipeline.distinct_documents, corpus_pipeline.different_documents, corpus_pipeline.mixed_documents):
+        docs = stage(spark, docs, "")
+        rows = docs.collect()
+        assert rows and set(docs.columns) == {*documents.columns, *names}
+        assert all(r[name] == f"own {name}" for r in rows for name in names)
+
+
+def test_rows_without_an_id_are_in_no_group(spark):
+    frame = spark.createDataFrame([(None, "a b c d e"), (3, "a b c d e"), (None, None)], "doc_id long, text string")
+    assert [tuple(r) for r in jaccard_join.near_copy_groups(frame).collect()] == [(3, 1, 3)]
+
+
 @pytest.mark.parametrize("operator", [
     exact_dedup.copy_groups, jaccard_join.near_copy_groups, duplicate_passages.without_duplicate_spans,
 ])

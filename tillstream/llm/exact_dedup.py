@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.storage import ROW, stored, table, with_row_keys
+from tillstream.llm.storage import stored, table, with_row_keys
 
 BLOCK_CHARS = 65536
 
@@ -97,12 +97,11 @@ def drop_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     Of equal texts the row with the largest id stays, one without an id only if none has one.
     Different texts all stay, also if their ids are null or the same.
     """
-    rows = with_row_keys(documents)
-    identities = text_identities(rows, ROW, text_col).withColumnRenamed("id", ROW)
-    kept = identities.join(rows.select(ROW, F.col(id_col).alias("id")), ROW).groupBy("name").agg(
-        F.max_by(ROW, F.struct("id", ROW)).alias(ROW)
-    )
-    return rows.join(kept.select(ROW), ROW, "left_semi").select(*documents.columns)
+    rows, row = with_row_keys(documents)
+    identities = text_identities(rows, row, text_col).select(F.col("id").alias("at"), "name")
+    ids = rows.select(F.col(row).alias("at"), F.col(id_col).alias("id"))
+    kept = identities.join(ids, "at").groupBy("name").agg(F.max_by("at", F.struct("id", "at")).alias(row))
+    return rows.join(kept.select(row), row, "left_semi").select(*documents.columns)
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

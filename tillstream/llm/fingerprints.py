@@ -1,7 +1,8 @@
 """Merkle-tree fingerprints of texts over pieces, paragraphs and sections.
 
-A paragraph is a line, hashed from pieces of at most ``PIECE_CHARS`` code points
-counted from its start.  A section is a run of paragraphs that ends where a
+A paragraph is a line, hashed from pieces that end at punctuation marks, so that
+pieces line up again behind an edit; longer stretches without a mark are cut every
+``PIECE_CHARS`` code points.  A section is a run of paragraphs that ends where a
 paragraph's hash says so, so an edit moves no section boundary but its own.  The
 root is hashed from the sections.  All hashes are SHA-256: equal roots mean equal
 texts, and where roots differ, differing sections and paragraphs locate the edit.
@@ -13,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 PIECE_CHARS = 48
-PIECE = rf"[^\n]{{1,{PIECE_CHARS}}}\n?|\n"
+PIECE = rf"[^\n.,;:!?]{{1,{PIECE_CHARS}}}[.,;:!?]*\n?|[.,;:!?]+\n?|\n"
 # Characters of a piece's hash that the fingerprint keeps.
 SHORT = 8
 

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillstream.llm.components import components
 from tillstream.llm.memory import give_back
-from tillstream.llm.storage import ROW, stored, table, with_row_keys
+from tillstream.llm.storage import stored, table, with_row_keys
 from tillstream.llm.word_hashes import WordHasher, run_hashes
 
 SHINGLE_WORDS = 5
@@ -243,10 +243,10 @@ def near_copy_groups(documents: DataFrame, id_col: str = "doc_id", text_col: str
     """Per document: number of distinct shingles and the smallest id it is linked to, itself included.
 
     Columns: the id column, ``n_shingles``, ``component_id``.  Ids are integers;
-    rows that repeat an id count once.  Null texts and texts without words have
+    rows that repeat an id count once, and rows without one are left out.  Null texts and texts without words have
     no shingles and are linked with nothing.
     """
-    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    texts = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).where("doc_id is not null")
     found = stored(
         texts.mapInArrow(_summaries, "doc_id long, n_shingles long, content binary").dropDuplicates(["doc_id"]), "shingle-sets"
     )
@@ -283,12 +283,13 @@ def drop_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str
     A row without an id stays only if none of its group has one.  Texts that are not
     alike all stay, also if their ids are null or the same.
     """
-    rows = with_row_keys(documents)
-    groups = near_copy_groups(rows, ROW, text_col).select(ROW, "component_id")
-    kept = groups.join(rows.select(ROW, F.col(id_col).alias("id")), ROW).groupBy("component_id").agg(
-        F.min_by(ROW, F.struct(F.col("id").isNull(), "id", ROW)).alias(ROW)
+    rows, row = with_row_keys(documents)
+    groups = near_copy_groups(rows, row, text_col).select(F.col(row).alias("at"), "component_id")
+    ids = rows.select(F.col(row).alias("at"), F.col(id_col).alias("id"))
+    kept = groups.join(ids, "at").groupBy("component_id").agg(
+        F.min_by("at", F.struct(F.col("id").isNull(), "id", "at")).alias(row)
     )
-    return rows.join(kept.select(ROW), ROW, "left_semi").select(*documents.columns)
+    return rows.join(kept.select(row), row, "left_semi").select(*documents.columns)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

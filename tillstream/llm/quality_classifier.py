@@ -31,9 +31,10 @@ def _banded(name: str, value: Column, bands: int = 20) -> Column:
     return F.concat(F.lit(f"{name}="), band)
 
 
-def with_features(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """Adds the vector ``features``; labels, language, source and id have no part in it."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
+def with_features(documents: DataFrame, carry: str, text_col: str = "text") -> DataFrame:
+    """The column ``carry`` and the vector ``features``, made from the text alone."""
+    documents = documents.select(F.col(carry).alias("carried"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    text = F.col("text")
     # Counting what is left without the other characters is faster than finding each one.
     lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     counted = documents.withColumn("_words", F.split(F.replace(text, F.lit("\n"), F.lit(" ")), " ")).withColumns({
@@ -54,7 +55,6 @@ def with_features(documents: DataFrame, text_col: str = "text") -> DataFrame:
         _banded("line length", F.log2(F.try_divide(size, F.col("_lines")) + 1) / 20),
         _banded("size", F.log2(size + 1) / 20),
     )
-    vectors = documents.columns
     frame = counted.withColumn("_shape", shape)
     for step in (
         HashingTF(inputCol="_words", outputCol="_word_counts", numFeatures=WORD_FEATURES),
@@ -63,22 +63,31 @@ def with_features(documents: DataFrame, text_col: str = "text") -> DataFrame:
         VectorAssembler(inputCols=["_word_shares", "_shape_flags"], outputCol="features"),
     ):
         frame = step.transform(frame)
-    return frame.select(*vectors, "features")
+    return frame.select(F.col("carried").alias(carry), "features")
 
 
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", seed: int = 3) -> FMClassificationModel:
     """Fit the machine on the labelled rows; callers bound their number. Rows without a label are left out."""
-    sample = labelled.where(F.col(label_col).isNotNull()).select(text_col, F.col(label_col).cast("double").alias("label"))
+    sample = labelled.where(F.col(label_col).isNotNull()).select(
+        F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label")
+    )
     # The classifier keeps these vectors in memory by itself.
-    vectors = stored(with_features(sample, text_col).select("label", "features"), "training-vectors")
+    vectors = stored(with_features(sample, "label"), "training-vectors")
     machine = FMClassifier(factorSize=2, maxIter=60, stepSize=0.03, regParam=1e-2, seed=seed, solver="adamW")
     return machine.fit(vectors.repartition(TRAINING_TASKS))
 
 
-def score(documents: DataFrame, model: FMClassificationModel, text_col: str = "text") -> DataFrame:
-    """Adds ``score``, the probability of label 1; null and empty texts are scored like any other."""
-    scored = model.transform(with_features(documents, text_col))
-    return scored.select(*documents.columns, vector_to_array("probability")[1].alias("score"))
+def score(
+    documents: DataFrame, model: FMClassificationModel, text_col: str = "text", score_col: str = "score"
+) -> DataFrame:
+    """Adds ``score_col``, the probability of label 1; null and empty texts are scored like any other.
+
+    A column that already has this name is replaced; all others stay as they are.
+    """
+    rows = documents.select(F.struct(*documents.columns).alias("row"), F.col(text_col).alias("text"))
+    scored = model.transform(with_features(rows, "row"))
+    kept = [F.col("row")[name].alias(name) for name in documents.columns if name.lower() != score_col.lower()]
+    return scored.select(*kept, vector_to_array("probability")[1].alias(score_col))
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillstream.llm.storage import stored, table
+from tillstream.llm.storage import stored, table, unused_name
 
 # Shuffle order is cut into this many slots per leaf; only the slot in which the
 # prefix ends is ordered document by document.
@@ -126,8 +126,10 @@ def mixing_plan(
 
 def mix(documents: DataFrame, plan: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The documents as often as the plan says, with their columns unchanged."""
-    times = plan.where("copies > 0").select(id_col, F.sequence(F.lit(1), "copies").alias("_epochs"))
-    return documents.join(times, id_col).select(*documents.columns, F.explode("_epochs").alias("_epoch")).drop("_epoch")
+    epochs = unused_name(documents, "epochs")
+    times = plan.where("copies > 0").select(id_col, F.sequence(F.lit(1), "copies").alias(epochs))
+    repeated = documents.join(times, id_col).withColumn(epochs, F.explode(epochs))
+    return repeated.select(*documents.columns)
 
 
 # Sources crawled from the open web; all others count as curated.

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tillstream.session import scratch_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-ROW = "_row"
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
@@ -29,9 +28,18 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def with_row_keys(frame: DataFrame) -> DataFrame:
-    """The rows with ``_row``, a number that no two share; stored, so that every read gives the same."""
-    return stored(frame.withColumn(ROW, F.monotonically_increasing_id()), "keyed-rows")
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``frame`` has it in any case."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def with_row_keys(frame: DataFrame) -> tuple[DataFrame, str]:
+    """The rows with a number that no two share, and that column's name; stored, so that every read gives the same."""
+    row = unused_name(frame, "row")
+    return stored(frame.withColumn(row, F.monotonically_increasing_id()), "keyed-rows"), row
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
