@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm import byte_pairs, exact_dedup, jaccard_join, quality_classifier, source_mixing
-from tillstream.llm.storage import stored, table
+from tillstream.llm.storage import stored, table, unused_name
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects; it is fitted on the folder's ``labels``."""
     model = quality_classifier.fit_on_labels(docs, table(spark, folder, "labels"))
-    scored = quality_classifier.score(docs, model)
-    return scored.where(F.col("score") >= quality_classifier.KEEP_FROM).select(*docs.columns)
+    score = unused_name(docs, "score")
+    scored = quality_classifier.score(docs, model, score_col=score)
+    return scored.where(F.col(score) >= quality_classifier.KEEP_FROM).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,11 +40,12 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
     Documents are told apart by id and text, as ids can be null or repeated.
     """
-    keyed = docs.withColumn("_key", F.concat_ws(" ", "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)))
+    key = unused_name(docs, "key")
+    keyed = docs.withColumn(key, F.concat_ws(" ", "doc_id", F.sha2(F.coalesce("text", F.lit("")), 256)))
     plan = source_mixing.mixing_plan(
-        keyed, source_mixing.document_tree(), source_mixing.WEIGHTS, budget_share=0.9, max_epochs=1, seed=17, id_col="_key"
+        keyed, source_mixing.document_tree(), source_mixing.WEIGHTS, budget_share=0.9, max_epochs=1, seed=17, id_col=key
     )
-    return source_mixing.mix(keyed, plan, "_key").select(*docs.columns)
+    return source_mixing.mix(keyed, plan, key).select(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
