@@ -48,7 +48,7 @@ _PARSED_SCHEMA = T.StructType(
 )
 # Strict JSON: no single quotes, no NaN or Infinity, no comments, no
 # unquoted names; a value that does not parse lands in the corrupt column.
-_STRICT_JSON = {
+STRICT_JSON = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowSingleQuotes": "false",
@@ -131,7 +131,7 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True, carry: tu
     parsed = messages.select(
         payload.alias("payload"),
         F.json_object_keys(payload).alias("_keys"),
-        F.from_json(payload, _PARSED_SCHEMA, _STRICT_JSON).alias("_p"),
+        F.from_json(payload, _PARSED_SCHEMA, STRICT_JSON).alias("_p"),
         *[F.col(c) for c in (*POSITION_COLUMNS, *carry)],
     )
     p = {name: F.col("_p")[name] for name in MESSAGE_FIELDS}
@@ -139,7 +139,7 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True, carry: tu
     variant_refused = F.col("_p").isNull() | F.col("_p")[_CORRUPT].isNotNull()
     # Only for the rare rows the variant parse refused although the keys
     # scanned: a strict plain-text parse decides whether the JSON is valid.
-    text_parse_refused = F.from_json(F.col("payload"), _TEXT_SCHEMA, _STRICT_JSON)[_CORRUPT].isNotNull()
+    text_parse_refused = F.from_json(F.col("payload"), _TEXT_SCHEMA, STRICT_JSON)[_CORRUPT].isNotNull()
     malformed = (
         F.col("payload").isNull()
         | F.col("_keys").isNull()
@@ -204,10 +204,10 @@ def classify_messages(messages: DataFrame, accept_branch: bool = True, carry: tu
     # Pass every row through a one-row generator: later filters and
     # aggregations then read the decoded columns instead of having the parse
     # inlined into each of their expressions.
-    return _select_where(decoded, F.lit(True), [F.col(c) for c in decoded.columns])
+    return select_where(decoded, F.lit(True), [F.col(c) for c in decoded.columns])
 
 
-def _select_where(classified: DataFrame, condition: Column, columns: list[Column]) -> DataFrame:
+def select_where(classified: DataFrame, condition: Column, columns: list[Column | str]) -> DataFrame:
     """Rows meeting ``condition``, as zero or one generated row per message.
 
     A plain ``where`` on the outcome would be pushed below the projection
@@ -221,7 +221,7 @@ def _select_where(classified: DataFrame, condition: Column, columns: list[Column
 
 def accepted_lines(classified: DataFrame) -> DataFrame:
     """The accepted lines of classified messages."""
-    return _select_where(
+    return select_where(
         classified,
         F.col("outcome") == ACCEPTED,
         [F.col(c) for c in (*LINE_COLUMNS, *POSITION_COLUMNS)],
@@ -230,19 +230,19 @@ def accepted_lines(classified: DataFrame) -> DataFrame:
 
 def lines_with_store_field(messages: DataFrame) -> DataFrame:
     """Accepted lines with ``store_field``: whether ``Store`` or ``Branch`` named the store, null if neither did."""
-    return _select_where(
+    return select_where(
         classify_messages(messages),
         F.col("outcome") == ACCEPTED,
         [F.col(c) for c in (*LINE_COLUMNS, "store_field", *POSITION_COLUMNS)],
     )
 
 
-def rejected_messages(classified: DataFrame) -> DataFrame:
-    """The rejected messages of classified messages, with their reason."""
-    return _select_where(
+def rejected_messages(classified: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The rejected messages of classified messages, with their reason and the columns that ``carry`` names."""
+    return select_where(
         classified,
         F.col("outcome") != ACCEPTED,
-        [F.col("payload"), F.col("outcome").alias("reason"), *[F.col(c) for c in POSITION_COLUMNS]],
+        [F.col("payload"), F.col("outcome").alias("reason"), *[F.col(c) for c in (*POSITION_COLUMNS, *carry)]],
     )
 
 

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream import session
-from tillstream.operators import decode, derive, encode, flatten, forecast, history, metrics, repeats, sales_reports
+from tillstream.operators import decode, derive, encode, flatten, forecast, history, metrics, repair, repeats, sales_reports
 from tillstream.operators.running import bucket_count, materialized
 from tillstream.plans import consumer
 from tillstream.sinks import history as history_sink
+from tillstream.sinks import resend
 from tillstream.sinks import topic as topic_sink
 from tillstream.sinks.quarantine import write_quarantine, write_quarantine_batch
 from tillstream.sources.spread import spread_narrow_scan
@@ -70,6 +71,23 @@ def rejected_invoices(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def recover_rejected_invoices(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Repair rejected messages that are wrong only in form, and send them again.
+
+    ``work`` keeps what was sent: a later run with the same folder sends only new repairs.
+    Messages that can't be repaired are written to the run's quarantine table.
+    """
+    work = work or session.scratch_dir(spark, "repairs")
+    repairs = materialized(repair.repaired_invoices(messages(spark, root)), "repaired-messages")
+    write_quarantine(
+        repairs.where("not repaired").select("payload", "reason", *decode.POSITION_COLUMNS), session.scratch_dir(spark, "quarantine")
+    )
+    resend.queue_repaired(repairs, f"{work}/outbox")
+    waiting = resend.outbox_messages(spark, f"{work}/outbox")
+    resend.start_sending_to_folder(waiting, f"{work}/sent", f"{work}/checkpoint").awaitTermination()
+    return repairs.drop("key", "payload", "message")
+
+
 def rejection_summary(spark: SparkSession, root: str) -> DataFrame:
     """Messages per decode outcome (four rows)."""
     return decode.rejection_summary(messages(spark, root))
