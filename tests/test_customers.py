@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import combinations
 
 import pytest
 
 from tillstream.operators import customers as C
 from tillstream.operators.ledger import SALES_SCHEMA, ledger_lines
+from tillstream.operators.offers import customer_product_offers
 from tillstream.plans import sales as jobs
 
 
@@ -115,3 +116,41 @@ def test_refund_audit(spark, root, lines):
                      units, unmatched, amount))
     assert any(row[-2] for row in want)
     assert _rows(jobs.refund_audit(spark, root)) == sorted(want, key=repr)
+
+
+def _offers(lines, k):
+    """The most popular products that each customer has not bought, by plain Python."""
+    bought = [x for x in lines if _known(x) and x["product_id"] is not None and x["transaction_time"] and (x["quantity"] or 0) > 0]
+    test_from = max((x["transaction_time"].date() for x in bought), default=date.max) - timedelta(days=27)
+    found = []
+    for period in ("next", "test"):
+        learned, later = defaultdict(set), defaultdict(set)
+        for x in bought:
+            is_later = period == "test" and x["transaction_time"].date() >= test_from
+            (later if is_later else learned)[x["customer_id"]].add(x["product_id"])
+        buyers = Counter(product for products in learned.values() for product in products)
+        ranking = sorted(buyers, key=lambda p: (-buyers[p], p.encode()))
+        for customer, own in learned.items():
+            for rank, product in enumerate([p for p in ranking if p not in own][:k], 1):
+                found.append((customer, period, rank, product, product in later[customer] if period == "test" else None))
+    return sorted(found, key=repr)
+
+
+def test_offers(spark, root, lines):
+    got = _rows(jobs.customer_product_offers(spark, root))
+    assert got == _offers(lines, 10)
+    assert any(row[-1] for row in got)
+
+
+def test_offers_run_out(spark):
+    # Made-up purchases: one customer has bought all products, one all but two, one only returns goods.
+    def line(customer, product, day, quantity=1):
+        return customer, product, quantity, datetime(2025, 1, 1) + timedelta(days=day)
+
+    rows = [line("A", f"P{n}", n) for n in range(40)] + [line("B", f"P{n}", 39 - n) for n in range(38)]
+    rows += [line("C", "P1", 3, -1), line(C.WALK_IN, "P9", 1), line(None, "P9", 1), line("D", "P39", 39), ("E", "P1", 1, None)]
+    schema = "customer_id string, product_id string, quantity int, transaction_time timestamp_ntz"
+    made = [dict(zip(("customer_id", "product_id", "quantity", "transaction_time"), row, strict=True)) for row in rows]
+    for k in (1, 3, 100):
+        assert _rows(customer_product_offers(spark.createDataFrame(rows, schema), k)) == _offers(made, k)
+    assert _rows(customer_product_offers(spark.createDataFrame([], schema))) == []

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.operators import customers, ledger
+from tillstream.operators import customers, ledger, offers
 from tillstream.operators.running import bucket_count, materialized
 from tillstream.sources.tables import read_table
 
@@ -37,3 +37,8 @@ def refund_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every refund checked against what the customer bought before."""
     lines = materialized(ledger.ledger_lines(sales(spark, root)), "ledger-lines")
     return customers.refund_audit(lines, bucket_count(lines.count(), spark))
+
+
+def customer_product_offers(spark: SparkSession, root: str, k: int = offers.OFFERS) -> DataFrame:
+    """The products to offer next to every known customer, with a backtest."""
+    return offers.customer_product_offers(ledger.ledger_lines(sales(spark, root)), k)
