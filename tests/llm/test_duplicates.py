@@ -83,6 +83,20 @@ def test_repeated_passages_match_all_windows(documents, texts):
     assert got == want
 
 
+def test_factors_point_to_the_words_of_an_earlier_document(spark):
+    # Made-up texts: the last joins long parts of the others, one of them twice, and a part too short to count.
+    words = {i: [f"t{i}w{k}" for k in range(300)] for i in range(3)}
+    words[3] = words[0][10:190] + words[1][:120] + ["new"] + words[2][5:54] + ["new"] + words[0][10:190] + words[2][200:]
+    words[4] = words[3][100:400]
+    frame = spark.createDataFrame([(i, " ".join(own)) for i, own in words.items()], "doc_id long, text string")
+    rows = {r.doc_id: r for r in duplicate_passages.without_duplicate_spans(frame).collect()}
+    assert [tuple(f) for f in rows[3].factors] == [(0, 180, 0, 10), (180, 120, 1, 0), (351, 180, 0, 10), (531, 100, 2, 200)]
+    assert sum(f.words for f in rows[4].factors) == rows[4].n_removed == 300
+    for i, row in rows.items():
+        for f in row.factors:
+            assert f.source_id < i and words[i][f.first:f.first + f.words] == words[f.source_id][f.source_first:f.source_first + f.words]
+
+
 def test_null_and_repeated_ids_keep_their_different_texts(spark):
     # Made-up documents: 20 texts that share no words, with null and repeated ids, and copies of the first.
     texts = [" ".join(f"t{i}w{k}" for k in range(30)) for i in range(20)]
