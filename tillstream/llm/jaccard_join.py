@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.llm.components import components
-from tillstream.llm.memory import give_back
+from tillstream.llm.memory import free_at_once, give_back
 from tillstream.llm.storage import stored, table, with_row_keys
 from tillstream.llm.word_hashes import WordHasher, run_hashes
 
@@ -52,10 +52,12 @@ def shingle_sets(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Iterator[np.ndarray]]]:
+    free_at_once()
     for batch in batches:
         for at in range(0, len(batch), 1024):
             rows = batch.slice(at, 1024)
             yield rows, shingle_sets(rows["text"].to_pylist())
+        give_back()
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +90,7 @@ def _packed(n_parts: int):
     sent once, without an owner, so a very common one costs a row per chunk.
     """
 
-    def chunk(owners: list, windows: list) -> Iterator[pa.RecordBatch]:
+    def chunk(owners: list, windows: list) -> pa.RecordBatch:
         hashes = np.concatenate(windows)
         owner = np.repeat(np.array(owners, "i8"), [len(w) for w in windows])
         order = np.argsort(hashes, kind="stable")
@@ -112,7 +114,7 @@ def _packed(n_parts: int):
             rows.append((int(n), sent[a:b].tobytes(), sender[a:b][starts].tobytes(), lengths.tobytes()))
         if len(known):
             rows.append((int(known[0] % n_parts), None, known.tobytes(), counts.astype("i4").tobytes()))
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [pa.array(list(c), kind) for c, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 3), strict=True)],
             ["part", "hashes", "owners", "lengths"],
         )
@@ -126,11 +128,12 @@ def _packed(n_parts: int):
                     windows.append(hashes[: _window(len(hashes))].copy())
                     held += len(windows[-1])
             if held > CHUNK_SHINGLES:
-                yield from chunk(owners, windows)
+                packed = chunk(owners, windows)
                 owners, windows, held = [], [], 0
                 give_back()
+                yield packed
         if owners:
-            yield from chunk(owners, windows)
+            yield chunk(owners, windows)
         give_back()
 
     return pack
