@@ -10,7 +10,7 @@ import pytest
 
 from tillstream.operators import customers as C
 from tillstream.operators.ledger import SALES_SCHEMA, ledger_lines
-from tillstream.operators.offers import customer_product_offers
+from tillstream.operators.offers import _with_product, customer_product_offers
 from tillstream.plans import sales as jobs
 
 
@@ -154,3 +154,11 @@ def test_offers_run_out(spark):
     for k in (1, 3, 100):
         assert _rows(customer_product_offers(spark.createDataFrame(rows, schema), k)) == _offers(made, k)
     assert _rows(customer_product_offers(spark.createDataFrame([], schema))) == []
+
+
+def test_product_shares_are_not_broadcast(spark, tmp_path):
+    spark.createDataFrame([("next", "P1", 1)], "period string, product_id string, place long").write.parquet(f"{tmp_path}/ranked")
+    bought = spark.createDataFrame([("next", "A", "P1")], "period string, customer_id string, product_id string")
+    named = _with_product(bought, spark.read.parquet(f"{tmp_path}/ranked"), "product_id")
+    assert "Broadcast" not in named._jdf.queryExecution().executedPlan().toString()
+    assert _rows(named) == [("next", "P1", "A", 1)]

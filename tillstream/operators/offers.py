@@ -38,8 +38,11 @@ def _ranked_products(bought: DataFrame) -> DataFrame:
 
 
 def _with_product(rows: DataFrame, ranked: DataFrame, on: str) -> DataFrame:
-    """Adds the products' rank or id; the few products that most customers share are spread over several tasks."""
-    shares = ranked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
+    """Adds the products' rank or id; the few products that most customers share are spread over several tasks.
+
+    The shares are many times larger than the stored ranks that Spark judges them by, so they are never broadcast.
+    """
+    shares = ranked.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1)))).hint("merge")
     return rows.withColumn("share", F.pmod(F.hash("customer_id"), F.lit(_SHARES))).join(shares, ["period", on, "share"]).drop("share")
 
 
