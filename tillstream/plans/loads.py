@@ -3,8 +3,9 @@
 A single-store load reads the flagship stores' files (HN, HCM) and sends
 unkeyed store messages carrying the sale time; a branch load reads every
 branch file in one job and sends messages keyed by branch id, carrying the
-send time.  Both report how many lines each source sent.  The whole load is
-one stage with no shuffle until the small per-source count.
+send time.  Both report how many lines each source sent.  The files are read
+and parsed once, into a table of the lines that were sent; nothing is shuffled
+until the small per-source count.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators import encode, flatten
+from tillstream.operators.running import materialized
 from tillstream.sinks import topic as topic_sink
 from tillstream.sources.topic import INVOICE_TOPIC
 
@@ -33,11 +35,7 @@ def store_file_load(
     kafka: dict | None = None,
     topic_folder: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Publish the store files' lines unkeyed; returns (lines sent, lines per store).
-
-    ``transactions`` should be persisted or read from files: it is used for
-    the publish and the report.
-    """
+    """Publish the store files' lines unkeyed; returns (lines sent, lines per store)."""
     lines = flatten.store_lines(transactions, store)
     _publish(encode.encode_store_lines(lines), topic, kafka, topic_folder)
     report = lines.groupBy("store").agg(F.count(F.lit(1)).alias("lines"))
@@ -53,7 +51,7 @@ def branch_file_load(
     topic_folder: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Publish every branch file's lines keyed by branch; returns (lines, lines per branch)."""
-    lines = flatten.branch_lines(transactions, clock, branch_id)
+    lines = materialized(flatten.branch_lines(transactions, clock, branch_id), "branch-lines")
     _publish(encode.encode_branch_lines(lines), topic, kafka, topic_folder)
     report = lines.groupBy("branch").agg(F.count(F.lit(1)).alias("lines"))
     return lines, report
