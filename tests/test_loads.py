@@ -10,7 +10,7 @@ SALE = "source_file string, transaction_id string, customer_id string, txn_times
 SALE += "items array<struct<product_id: string, quantity: int, price: decimal(18,4)>>"
 
 
-@pytest.mark.parametrize(("load", "name"), [(loads.branch_file_load, "branch_3")])
+@pytest.mark.parametrize(("load", "name"), [(loads.store_file_load, "HN"), (loads.branch_file_load, "branch_3")])
 def test_files_are_read_once_for_messages_report_and_lines(spark, workdir, load, name):
     # Made-up sales whose ids differ each time they are read.
     sales = spark.createDataFrame([(f"transactions_data_{name}.json", "", "C1", None, [("P1", 1, None), ("P2", 2, None)])] * 3, SALE)

@@ -36,7 +36,7 @@ def store_file_load(
     topic_folder: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Publish the store files' lines unkeyed; returns (lines sent, lines per store)."""
-    lines = flatten.store_lines(transactions, store)
+    lines = materialized(flatten.store_lines(transactions, store), "store-lines")
     _publish(encode.encode_store_lines(lines), topic, kafka, topic_folder)
     report = lines.groupBy("store").agg(F.count(F.lit(1)).alias("lines"))
     return lines, report
