@@ -11,6 +11,7 @@ from tillstream.operators import decode as D
 from tillstream.operators.running import Prefix, prefix_aggregates
 from tillstream.plans import consumer
 from tillstream.sources.tables import read_table
+from tillstream.streaming.consumer import batch_history_rows
 
 BUCKETS = 37
 
@@ -87,6 +88,28 @@ def test_history_rows_four_per_line_and_last_equals_total(spark, sf01):
     assert chain["total_quantity"] == float(lines.agg(F.sum("quantity")).first()[0])
 
 
+def test_lines_are_sorted_once_for_all_four_metrics(spark):
+    # Made-up lines, one without a product.
+    rows = [("P1", "HN", 2, 5), (None, "HN", 1, 7), ("P1", "3", 1, 6)]
+    lines = spark.createDataFrame(rows, "product_id string, store string, quantity int, offset long").selectExpr(
+        "*", "cast(offset as decimal(18,4)) total_price", "0 partition", "timestamp '2025-01-01' timestamp"
+    )
+    none = spark.createDataFrame([], "metric string, key string, total decimal(38,4), lines bigint")
+    history, ordered = batch_history_rows(lines, none)
+    assert ordered.count() == len(rows)
+    want = {
+        ("total_revenue", None, 1, 5), ("total_revenue", None, 2, 11), ("total_revenue", None, 3, 18),
+        ("total_quantity", None, 1, 2), ("total_quantity", None, 2, 3), ("total_quantity", None, 3, 4),
+        ("product_revenue", "P1", 1, 5), ("product_revenue", "P1", 2, 11), ("product_revenue", None, 1, 7),
+        ("store_revenue", "HN", 1, 5), ("store_revenue", "HN", 2, 12), ("store_revenue", "3", 1, 6),
+    }
+    for found in (history, consumer.metric_history(lines)):
+        assert sorted(map(str, found.select("metric", "key", "seq", F.col("value").cast("int")).collect())) == sorted(
+            map(str, spark.createDataFrame(list(want), "metric string, key string, seq long, value int").collect())
+        )
+    ordered.unpersist()
+
+
 def test_range_buckets_split_copies_and_bursts(spark):
     from tillstream.operators.running import BUCKET, bucketed_prefix_aggregates, range_buckets
 
