@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from glob import glob
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tillstream.operators import decode as D
 from tillstream.operators.running import Prefix, prefix_aggregates
 from tillstream.plans import consumer
+from tillstream.session import checkpoint_root
 from tillstream.sources.tables import read_table
 from tillstream.streaming.consumer import batch_history_rows
 
@@ -110,6 +112,15 @@ def test_lines_are_sorted_once_for_all_four_metrics(spark):
     ordered.unpersist()
 
 
+def test_history_stores_each_line_once_in_order(spark, sf01):
+    lines = D.decode_invoices(read_table(spark, sf01, "invoice_messages"))
+    folders = f"{checkpoint_root(spark).removeprefix('file:')}/tillstream/range-buckets-*"
+    before = set(glob(folders))
+    consumer.metric_history(lines)
+    (stored,) = set(glob(folders)) - before
+    assert spark.read.parquet(stored).count() == lines.count()
+
+
 def test_range_buckets_split_copies_and_bursts(spark):
     from tillstream.operators.running import BUCKET, bucketed_prefix_aggregates, range_buckets
 

@@ -12,8 +12,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.decode import classify_messages, decode_invoices
-from tillstream.operators.metrics import figure_value, metric_rows
-from tillstream.operators.running import Prefix, bucket_count, bucketed_prefix_aggregates, materialized
+from tillstream.operators.metrics import METRIC_INPUTS, figure_value, metric_rows
+from tillstream.operators.running import (
+    BUCKET,
+    TIE,
+    Prefix,
+    bucket_count,
+    bucketed_prefix_aggregates,
+    materialized,
+    prefix_aggregates,
+    range_buckets,
+)
 
 ARRIVAL_ORDER = ("timestamp", "partition", "offset")
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
@@ -24,7 +33,7 @@ def arrival_buckets(records: DataFrame, rows_per_record: int = 1, rows_per_bucke
 
     Pass the raw topic records: counting them needs no decoding (Parquet
     answers from its metadata), and accepted lines are a subset, so buckets
-    only get smaller.  ``rows_per_record`` is 4 for the stacked histories.
+    only get smaller.
     """
     return bucket_count(records.count() * rows_per_record, records.sparkSession, rows_per_bucket)
 
@@ -41,15 +50,16 @@ def metric_history(lines: DataFrame, buckets: int | None = None) -> DataFrame:
     its metric and key; ``value`` the exact running sum cast to DOUBLE.  All
     four metrics go through one bucketed prefix sum keyed by
     ``(metric, key)`` over equal-count buckets of the arrival order
-    (``buckets`` of them; by default counted from ``lines``).
+    (``buckets`` of them; by default counted from ``lines``).  Lines are put in
+    order before they are stacked, so a quarter of the rows is sorted and stored.
     """
-    rows = metric_rows(lines, *ARRIVAL_ORDER)
-    summed = bucketed_prefix_aggregates(
-        rows,
+    ordered = range_buckets(lines.select(*METRIC_INPUTS, *ARRIVAL_ORDER), list(ARRIVAL_ORDER), _buckets(lines, buckets, 1))
+    summed = prefix_aggregates(
+        metric_rows(ordered, *ARRIVAL_ORDER, TIE, BUCKET),
         ["metric", "key"],
-        list(ARRIVAL_ORDER),
+        [TIE],
+        F.col(BUCKET),
         [Prefix("_sum", "sum", "amount"), Prefix("seq", "count")],
-        _buckets(lines, buckets, 4),
     )
     return summed.select(
         "metric",
