@@ -112,6 +112,35 @@ def test_lines_are_sorted_once_for_all_four_metrics(spark):
     ordered.unpersist()
 
 
+def test_a_batch_keeps_one_row_per_line_with_its_four_figures(spark):
+    # Made-up lines, more than the buckets, with copies, refunds and lines without a product or store.
+    rows = [(["P1", None, "P2"][n % 3], ["HN", "3", None, "HN"][n % 4], n % 5 - 1, n // 2, n % 7 - 2) for n in range(60)]
+    lines = spark.createDataFrame(rows, "product_id string, store string, quantity int, offset long, price int").selectExpr(
+        "*", "cast(price as decimal(18,4)) total_price", "0 partition", "timestamp_seconds(offset) timestamp"
+    )
+    # Totals of earlier batches; P9 has no line in this one.
+    before = {("total_revenue", None): (100, 4), ("product_revenue", None): (30, 2), ("product_revenue", "P9"): (70, 2), ("store_revenue", "3"): (5, 1)}
+    carried = spark.createDataFrame(
+        [(*key, *map(str, total)) for key, total in before.items()], "metric string, key string, total string, lines string"
+    ).selectExpr("metric", "key", "cast(total as decimal(38,4)) total", "cast(lines as bigint) lines")
+    history, figures = batch_history_rows(lines, carried, rows_per_bucket=5)
+    kept = figures.orderBy("total_revenue_seq").collect()
+    assert len(kept) == len(rows) and sorted(r.timestamp for r in kept) == [r.timestamp for r in kept]
+    want = []
+    totals = dict(before)
+    for line in kept:
+        for key, amount in [
+            (("total_revenue", None), line.total_price), (("total_quantity", None), line.quantity),
+            (("product_revenue", line.product_id), line.total_price), (("store_revenue", line.store), line.total_price),
+        ]:
+            total, count = totals.get(key, (0, 0))
+            totals[key] = (total + amount, count + 1)
+            want.append((*key, count + 1, float(total + amount)))
+    got = [tuple(r) for r in history.select("metric", "key", "seq", "value").collect()]
+    assert Counter(got) == Counter(want)
+    figures.unpersist()
+
+
 def test_history_stores_each_line_once_in_order(spark, sf01):
     lines = D.decode_invoices(read_table(spark, sf01, "invoice_messages"))
     folders = f"{checkpoint_root(spark).removeprefix('file:')}/tillstream/range-buckets-*"
